@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -22,6 +23,18 @@ def duck(root: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _scalar(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(v)
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return int((v - datetime.datetime(1970, 1, 1)) // datetime.timedelta(microseconds=1))
+    if isinstance(v, datetime.date):
+        return int((v - datetime.date(1970, 1, 1)).days) * 86_400_000_000
+    return v
+
+
 def _normalize(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -31,7 +44,7 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
         elif s.dtype == object:
-            out[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
+            out[c] = s.map(_scalar)
     return out
 
 
