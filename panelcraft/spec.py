@@ -13,6 +13,17 @@ NON_FEATURE_COLUMNS = (
     "char_date", "char_eom", "stock_ret", "prc",
 )
 
+# The vendor panel's characteristic columns, in the order it delivers them.
+VENDOR_CHARACTERISTICS = (
+    "niq_be", "prc_highprc_252d", "niq_at", "mispricing_perf", "ni_be", "ebit_bev", "me", "ret_12_1",
+    "ni_me", "corr_1260d", "op_atl1", "ope_be", "ocf_at", "op_at", "qmj_prof", "ope_bel1", "prc",
+    "eqnpo_12m", "qmj", "seas_1_1na", "age", "ebitda_mev", "ocf_me", "ret_9_1", "fcf_me", "f_score",
+    "qmj_safety", "ret_12_7", "cop_atl1", "cop_at", "ret_6_1", "dolvol_126d", "intrinsic_value",
+    "niq_be_chg1", "div12m_me", "ni_inc8q", "gp_at", "be_gr1a", "niq_at_chg1", "resff3_12_1", "be_me",
+    "at_me", "market_equity", "ret_1_0", "rvol_21d", "ivol_capm_21d", "beta_60m", "at_gr1", "sale_gr1",
+    "at_turnover", "rskew_21d", "betadown_252d", "debt_me", "sale_me", "qmj_growth",
+)
+
 # Name rules for heavy-tailed columns (plain prefix and substring tests).
 # Return-like columns: names starting with one of these prefixes.
 RETURN_PREFIXES = ("stock_ret", "ret_", "rvol_", "rskew_", "ivol_", "iskew_", "coskew_", "betadown_")
