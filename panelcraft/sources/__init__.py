@@ -2,6 +2,7 @@
 
 from panelcraft.sources.tables import (
     PANEL_KEY_SCHEMA,
+    PANEL_SCHEMA,
     FEED_SCHEMA,
     read_table,
     read_panel,
@@ -17,6 +18,7 @@ from panelcraft.sources.store import write_month_partitions, read_month_range
 
 __all__ = [
     "PANEL_KEY_SCHEMA",
+    "PANEL_SCHEMA",
     "FEED_SCHEMA",
     "read_table",
     "read_panel",

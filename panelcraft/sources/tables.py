@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcraft.functions.columns import fill_month, yyyymmdd_to_date
+from panelcraft.spec import VENDOR_CHARACTERISTICS
 
 # Non-characteristic columns of the raw panel, with their declared types.
 PANEL_KEY_SCHEMA = T.StructType([
@@ -31,6 +32,11 @@ PANEL_KEY_SCHEMA = T.StructType([
     T.StructField("char_eom", T.IntegerType()),
 ])
 
+# The whole raw panel: bookkeeping columns, then the characteristics as doubles.
+PANEL_SCHEMA = T.StructType(
+    PANEL_KEY_SCHEMA.fields + [T.StructField(c, T.DoubleType()) for c in VENDOR_CHARACTERISTICS]
+)
+
 # The vendor delivery feed.
 FEED_SCHEMA = T.StructType([
     T.StructField("feed_seq", T.LongType()),
