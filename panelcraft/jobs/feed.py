@@ -41,12 +41,12 @@ def late_delivery_report(spark: SparkSession, root: str, allowed_days: float = 3
 
 
 _NORM = "lower(regexp_replace(change_type, '^\\s+|\\s+$', '', 'g'))"
-_DEDUP = f"(SELECT * EXCLUDE (change_type), {_NORM} AS change_type FROM (SELECT DISTINCT * FROM ret_feed))"
-_PRINTS = f"(SELECT * FROM {_DEDUP} WHERE change_type IN ('new', 'restate'))"
+DEDUPED_FEED_SQL = f"(SELECT * EXCLUDE (change_type), {_NORM} AS change_type FROM (SELECT DISTINCT * FROM ret_feed))"
+_PRINTS = f"(SELECT * FROM {DEDUPED_FEED_SQL} WHERE change_type IN ('new', 'restate'))"
 _VALUES = "stock_ret, me, be_me, ret_12_1, prc"
 
 FEED_DEDUPE_SQL = f"""
-SELECT feed_seq, delivered_at, id, gvkey, iid, excntry, eom, change_type, {_VALUES}, source_file FROM {_DEDUP}
+SELECT feed_seq, delivered_at, id, gvkey, iid, excntry, eom, change_type, {_VALUES}, source_file FROM {DEDUPED_FEED_SQL}
 """
 
 PANEL_AS_OF_SQL = f"""
@@ -78,7 +78,7 @@ FROM {_PRINTS} GROUP BY id, eom HAVING count(*) >= 2
 
 LATE_DELIVERY_REPORT_SQL = f"""
 WITH f AS (
-  SELECT id, eom, min(delivered_at) AS t FROM {_DEDUP} WHERE change_type = 'new' GROUP BY id, eom
+  SELECT id, eom, min(delivered_at) AS t FROM {DEDUPED_FEED_SQL} WHERE change_type = 'new' GROUP BY id, eom
 ),
 d AS (
   SELECT eom // 10000 AS year, (eom // 100) % 100 AS month,

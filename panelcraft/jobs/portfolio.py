@@ -224,3 +224,11 @@ SELECT excntry, CAST(count(*) AS INTEGER) AS n_months, avg(ls) AS mean_ls,
        CASE WHEN stddev_samp(ls) > 0 THEN avg(ls) / stddev_samp(ls) * sqrt(12) END AS sharpe
 FROM q GROUP BY excntry
 """
+
+
+def backtest_report(spark: SparkSession, root: str, score: str = "be_me") -> DataFrame:
+    """One-row report: spread Sharpe, CAPM alpha and Newey-West t, information ratio,
+    worst month, maximum drawdown and long/short leg turnover."""
+    from panelcraft.plans.backtest import backtest_report as report
+
+    return report(read_panel(spark, root), read_market(spark, root), score)

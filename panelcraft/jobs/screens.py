@@ -171,3 +171,13 @@ l AS (
 SELECT feature, CAST(horizon AS INTEGER) AS horizon, avg(rank_ic) AS mean_ic, CAST(count(*) AS INTEGER) AS n_months
 FROM ic GROUP BY feature, horizon
 """
+
+
+def screen_factors(spark: SparkSession, root: str, start: int = SELECTION_START, end: int = SELECTION_END) -> DataFrame:
+    """Variation, redundancy and rank-IC screens on the z-scored selection window: one row per
+    characteristic with the screens it passed and its IC summary."""
+    from panelcraft.plans.selection import screen_factors as run, screen_report
+
+    panel = read_panel(spark, root)
+    feats = DEFAULT_SPEC.characteristics(panel)
+    return screen_report(run(panel, feats, start, end), feats)

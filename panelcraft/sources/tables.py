@@ -142,3 +142,19 @@ def single_file_glob(path: str) -> str:
     if not tail:
         return path
     return f"{head}/[{tail[0]}]{tail[1:]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise df in the session's checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate feeds several later steps: they read the stored table
+    instead of recomputing its plan, and a lost executor does not replay the lineage.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if base:
+            spark.sparkContext.setCheckpointDir(base)
+        else:
+            work_dir(spark, "checkpoints")
+    return df.checkpoint(eager=True)
