@@ -18,6 +18,7 @@ from panelcraft.functions.columns import finite, month_index
 from panelcraft.operators.longform import to_long
 from panelcraft.operators.quality import stats_long
 from panelcraft.operators.ranking import DEFAULT_SPLITS, average_rank, value_ladder
+from panelcraft.session import ship_package
 
 MONTH = ["year", "month"]
 
@@ -119,6 +120,7 @@ def monthly_pair_correlations(panel: DataFrame, cols: list[str]) -> DataFrame:
     centred = panel.join(F.broadcast(means), MONTH).select(
         *MONTH, *[(finite(c) - F.col(f"_mu{k}")).alias(f"c{k}") for k, c in enumerate(cols)]
     )
+    ship_package(panel.sparkSession)
     parts = centred.mapInPandas(_pair_moments_fn(p), _MOMENT_SCHEMA)
     m = parts.groupBy(*MONTH, "i", "j").agg(
         F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
