@@ -9,8 +9,8 @@ from panelcraft.functions.columns import finite, yyyymmdd_to_date
 from panelcraft.operators import quality as Q
 from panelcraft.operators.features import resolve_feature_list as _resolve
 from panelcraft.operators.longform import to_long
-from panelcraft.operators.ranking import ladder_median, value_ladder
-from panelcraft.sources.tables import read_name_list, read_panel, work_dir
+from panelcraft.operators.ranking import ladder_median, plan_splits, value_ladder
+from panelcraft.sources.tables import read_name_list, read_panel, read_table, work_dir
 from panelcraft.spec import DEFAULT_SPEC
 
 
@@ -54,7 +54,7 @@ def panel_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write accepted and quarantined rows; return the quarantine (id, ret_eom, reason)."""
-    panel = read_table_raw(spark, root)
+    panel = read_table(spark, root, "ret_sample")
     accepted, quarantined = Q.quarantine_reasons(panel)
     out_dir = out_dir or work_dir(spark, "quarantine")
     accepted.write.mode("overwrite").parquet(f"{out_dir}/accepted")
@@ -62,12 +62,6 @@ def quarantine_bad_rows(spark: SparkSession, root: str, out_dir: str | None = No
     return spark.read.parquet(f"{out_dir}/quarantined").select("id", "ret_eom", "reason")
 
 
-def read_table_raw(spark: SparkSession, root: str) -> DataFrame:
-    from panelcraft.sources.tables import read_table
-
-    return read_table(spark, root, "ret_sample")
-
-
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Security-months stored more than once, with how many rows differ."""
     return Q.duplicate_key_report(read_panel(spark, root))
@@ -109,10 +103,14 @@ def cross_section_describe(spark: SparkSession, root: str) -> DataFrame:
         "min": lambda c: F.min(finite(c)),
         "max": lambda c: F.max(finite(c)),
     }
-    base = Q.stats_long(panel, ["year", "month"], cols, stats)
-    long = to_long(panel, cols, keep=["year", "month"])
-    med = ladder_median(value_ladder(long, ["year", "month", "feature"]), ["year", "month", "feature"])
-    out = base.join(med.drop("n"), ["year", "month", "feature"], "left")
+    if plan_splits(panel, ["year", "month"]) == 0:
+        stats["median"] = lambda c: F.median(finite(c))
+        out = Q.stats_long(panel, ["year", "month"], cols, stats)
+    else:
+        base = Q.stats_long(panel, ["year", "month"], cols, stats)
+        long = to_long(panel, cols, keep=["year", "month"])
+        med = ladder_median(value_ladder(long, ["year", "month", "feature"]), ["year", "month", "feature"])
+        out = base.join(med.drop("n"), ["year", "month", "feature"], "left")
     return out.select("year", "month", "feature", "n", "mean", "sd", "min", "median", "max")
 
 

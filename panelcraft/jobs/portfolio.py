@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcraft.operators import deciles as D
 from panelcraft.operators import portfolio as P
 from panelcraft.operators.longform import to_long
+from panelcraft.operators.ranking import plan_splits
 from panelcraft.sources.tables import read_market, read_panel
 from panelcraft.spec import DEFAULT_SPEC
 
@@ -80,9 +81,10 @@ def factor_zoo_backtest(spark: SparkSession, root: str) -> DataFrame:
     feats = DEFAULT_SPEC.characteristics(panel)
     rows = panel.where(F.col("stock_ret").isNotNull())
     sizes = D.group_sizes(rows, ["year", "month"])
+    splits = plan_splits(rows, ["year", "month"])
     long = to_long(rows, feats, keep=["year", "month", "stock_ret"], value="score")
     groups = ["feature", "year", "month"]
-    ports = D.pivot_buckets(D.bucket_returns(long, groups, "score", sizes=sizes), groups)
+    ports = D.pivot_buckets(D.bucket_returns(long, groups, "score", splits=splits, sizes=sizes), groups)
     out = P.sharpe(ports, "port_11", by=["feature"])
     return out.select("feature", "n_months", F.col("mean_ret").alias("mean_ls"), "sharpe")
 

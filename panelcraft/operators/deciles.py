@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.functions.columns import finite
-from panelcraft.operators.ranking import DEFAULT_SPLITS, average_rank, value_ladder
+from pyspark.sql import Window
+
+from panelcraft.operators.ranking import DEFAULT_SPLITS, average_rank, use_ladder, value_ladder, window_average_rank
 
 LONG_BUCKET, SHORT_BUCKET = 9, 0
 
@@ -41,13 +43,24 @@ def bucket_ladder(rows: DataFrame, group_cols: list[str], score: str = "score",
     return lad.join(sizes, keys).withColumn("bucket", _bucket_expr("_n_all", buckets))
 
 
+def window_buckets(rows: DataFrame, group_cols: list[str], score: str = "score", buckets: int = 10) -> DataFrame:
+    """Buckets with windows partitioned by the group: one shuffle, one task per group."""
+    n_all = F.count(F.lit(1)).over(Window.partitionBy(*group_cols))
+    r = window_average_rank(score, group_cols)
+    return rows.withColumn("bucket", F.floor(r * buckets / (n_all + 1)).cast("int"))
+
+
 def assign_buckets(rows: DataFrame, group_cols: list[str], score: str = "score", buckets: int = 10,
-                   splits: int = DEFAULT_SPLITS) -> DataFrame:
+                   splits: int | None = None) -> DataFrame:
     """Every input row with its bucket (null where the score is null), repeats kept.
 
-    Null-score rows bypass the join, so a column that is mostly null cannot pile
-    its rows onto one join partition.
+    Bounded groups use ``window_buckets``; otherwise the split ladder is joined back,
+    with null-score rows bypassing the join so a mostly-null column cannot pile its
+    rows onto one join partition.
     """
+    if not use_ladder(rows, group_cols, splits):
+        return window_buckets(rows, group_cols, score, buckets)
+    splits = splits or DEFAULT_SPLITS
     s = F.col(score)
     lad = bucket_ladder(rows, group_cols, score, target=None, buckets=buckets, splits=splits)
     scored = rows.where(s.isNotNull()).join(lad.select(*group_cols, score, "bucket"), group_cols + [score])
@@ -56,9 +69,24 @@ def assign_buckets(rows: DataFrame, group_cols: list[str], score: str = "score",
 
 
 def bucket_returns(rows: DataFrame, group_cols: list[str], score: str = "score", target: str = "stock_ret",
-                   buckets: int = 10, splits: int = DEFAULT_SPLITS, sizes: DataFrame | None = None) -> DataFrame:
-    """Equal-weight mean target per group and bucket, straight from the ladder (no per-row join)."""
-    lad = bucket_ladder(rows, group_cols, score, target, buckets, splits, sizes)
+                   buckets: int = 10, splits: int | None = None, sizes: DataFrame | None = None) -> DataFrame:
+    """Equal-weight mean target per group and bucket.
+
+    Bounded groups: window buckets, then one aggregate on the same partitioning. Otherwise
+    straight from the split ladder (no per-row join). ``sizes`` gives the bucket rule's n
+    when ``rows`` lack the null-score rows (the long layout).
+    """
+    if not use_ladder(rows, group_cols, splits):
+        if sizes is None:
+            b = window_buckets(rows, group_cols, score, buckets)
+        else:
+            keys = [c for c in sizes.columns if c != "_n_all"]
+            r = window_average_rank(score, group_cols)
+            b = rows.join(F.broadcast(sizes), keys).withColumn(
+                "bucket", F.floor(r * buckets / (F.col("_n_all") + 1)).cast("int"))
+        return b.where(F.col("bucket").isNotNull()).groupBy(*group_cols, "bucket").agg(
+            F.avg(target).alias("ret"), F.count(F.lit(1)).alias("n_names"))
+    lad = bucket_ladder(rows, group_cols, score, target, buckets, splits or DEFAULT_SPLITS, sizes)
     return lad.groupBy(*group_cols, "bucket").agg(
         (F.sum("_ret_sum") / F.sum("cnt")).alias("ret"), F.sum("cnt").alias("n_names")
     )
@@ -84,7 +112,7 @@ def scored_rows(panel: DataFrame, score: str, target: str = "stock_ret", keep: l
 
 
 def decile_portfolios(panel: DataFrame, score: str = "be_me", target: str = "stock_ret",
-                      by: list[str] | None = None, buckets: int = 10, splits: int = DEFAULT_SPLITS) -> DataFrame:
+                      by: list[str] | None = None, buckets: int = 10, splits: int | None = None) -> DataFrame:
     """Monthly equal-weight decile returns port_1..port_10 and port_11 = port_10 - port_1.
 
     ``by`` adds grouping columns (a country, a model...) so many sorts run in one job.
@@ -92,3 +120,4 @@ def decile_portfolios(panel: DataFrame, score: str = "be_me", target: str = "sto
     groups = list(by or []) + ["year", "month"]
     rows = scored_rows(panel, score, target, keep=groups)
     return pivot_buckets(bucket_returns(rows, groups, "score", target, buckets, splits), groups, buckets)
+

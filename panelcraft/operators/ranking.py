@@ -130,3 +130,47 @@ def ladder_median(ladder: DataFrame, group_cols: list[str], value: str = "value"
         _value_at(F.ceil(n1 / 2), value).alias("_b"),
     )
     return out.select(*group_cols, "n", ((F.col("_a") + F.col("_b")) / 2).alias(name))
+
+
+# Largest group, in rows, that one task ranks with a plain window.
+ONE_TASK_GROUP_ROWS = 4_000_000
+
+
+def fits_one_task(df: DataFrame, group_cols: list[str], limit: int = ONE_TASK_GROUP_ROWS) -> bool:
+    """True when no group has more than ``limit`` rows (one small aggregate job).
+
+    Callers use it to pick the plan: plain windows partitioned by the group (one
+    shuffle, each group sorted by one task) when groups are bounded, the split
+    ladder otherwise.
+    """
+    top = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0]
+    return top is None or top <= limit
+
+
+def use_ladder(df: DataFrame, group_cols: list[str], splits: int | None) -> bool:
+    """``splits=None`` decides from the data, 0 forces plain windows, >= 1 forces the ladder."""
+    if splits is not None:
+        return splits > 0
+    return not fits_one_task(df, group_cols)
+
+
+def plan_splits(df: DataFrame, group_cols: list[str]) -> int:
+    """0 (plain windows) when groups of ``df`` fit one task, else the default split count.
+
+    Checked once on a wide table, the result serves every later step whose groups
+    nest inside these (a month and feature inside its month)."""
+    return 0 if fits_one_task(df, group_cols) else DEFAULT_SPLITS
+
+
+def window_average_rank(value: str | Column, group_cols: list[str]) -> Column:
+    """Average rank (ties share the mean rank) of a non-null value within its group, as a window.
+
+    min rank = rank() ascending; max rank = n - rank() descending + 1; nulls stay null.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    asc = Window.partitionBy(*group_cols).orderBy(v.asc_nulls_last())
+    desc = Window.partitionBy(*group_cols).orderBy(v.desc_nulls_last())
+    n = F.count(v).over(Window.partitionBy(*group_cols))
+    lo = F.rank().over(asc)
+    hi = n - F.rank().over(desc) + 1
+    return F.when(v.isNotNull(), (lo + hi) / 2.0)

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from panelcraft.functions.columns import finite
 from panelcraft.operators.longform import ROW_ID, to_long, to_wide, with_row_id
+from pyspark.sql import Window
+
 from panelcraft.operators.ranking import (
     DEFAULT_SPLITS,
     average_rank,
     ladder_median,
     ladder_quantiles,
+    plan_splits,
     value_ladder,
+    window_average_rank,
 )
 
 MONTH = ["year", "month"]
@@ -49,13 +53,41 @@ def monthly_quantiles(panel: DataFrame, cols: list[str], qs: dict[str, float],
     return ladder_quantiles(value_ladder(long, MONTH + ["feature"], splits=splits), MONTH + ["feature"], qs)
 
 
+def _splits(panel: DataFrame, splits: int | None) -> int:
+    return plan_splits(panel, MONTH) if splits is None else splits
+
+
+def month_bounds(panel: DataFrame, cols: list[str], lo: float, hi: float, splits: int) -> DataFrame:
+    """One row per month with exact ``lo__c`` and ``hi__c`` quantiles of every column.
+
+    splits == 0: Spark's exact ``percentile`` per month (the month's values sit in one
+    task); otherwise the split ladder on the long layout.
+    """
+    if splits == 0:
+        aggs = [F.percentile(finite(c), [lo, hi]).alias(f"_q__{c}") for c in cols]
+        q = panel.groupBy(*MONTH).agg(*aggs)
+        return q.select(*MONTH, *[F.col(f"_q__{c}")[k].alias(f"{n}__{c}") for c in cols for k, n in ((0, "lo"), (1, "hi"))])
+    return widen_month_stats(monthly_quantiles(panel, cols, {"lo": lo, "hi": hi}, splits), cols, ["lo", "hi"])
+
+
+def month_medians(panel: DataFrame, cols: list[str], splits: int) -> DataFrame:
+    """One row per month with the exact median ``median__c`` of every column."""
+    if splits == 0:
+        return panel.groupBy(*MONTH).agg(*[F.median(finite(c)).alias(f"median__{c}") for c in cols])
+    long = to_long(panel, cols, keep=MONTH)
+    med = ladder_median(value_ladder(long, MONTH + ["feature"], splits=splits), MONTH + ["feature"])
+    return widen_month_stats(med, cols, ["median"])
+
+
 def winsorize(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99,
-              splits: int = DEFAULT_SPLITS) -> DataFrame:
+              splits: int | None = None) -> DataFrame:
     """Clamp each column to its monthly lo and hi quantiles (exact, linear interpolation).
 
     Non-finite values become null; a month with no values leaves the column null.
+    ``splits``: None decides from the largest month, 0 forces one task per month,
+    >= 1 forces the split ladder.
     """
-    bounds = widen_month_stats(monthly_quantiles(panel, cols, {"lo": lo, "hi": hi}, splits), cols, ["lo", "hi"])
+    bounds = month_bounds(panel, cols, lo, hi, _splits(panel, splits))
     joined = _join_month_stats(panel, bounds)
     return joined.withColumns({
         c: clamp(finite(c), F.col(f"lo__{c}"), F.col(f"hi__{c}")) for c in cols
@@ -63,7 +95,7 @@ def winsorize(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0
 
 
 def zscore(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99,
-           splits: int = DEFAULT_SPLITS) -> DataFrame:
+           splits: int | None = None) -> DataFrame:
     """Winsorize, then standardize by the month's clipped mean and population sd.
 
     A month whose clipped sd is zero or undefined gives null for the column.
@@ -79,19 +111,20 @@ def zscore(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99
     }).drop(*[f"{s}__{c}" for c in cols for s in ("mu", "sd")])
 
 
-def impute_median(panel: DataFrame, cols: list[str], splits: int = DEFAULT_SPLITS) -> DataFrame:
+def impute_median(panel: DataFrame, cols: list[str], splits: int | None = None) -> DataFrame:
     """Fill missing values with the month's median of the finite values."""
-    long = to_long(panel, cols, keep=MONTH)
-    med = ladder_median(value_ladder(long, MONTH + ["feature"], splits=splits), MONTH + ["feature"])
-    joined = _join_month_stats(panel, widen_month_stats(med, cols, ["median"]))
+    joined = _join_month_stats(panel, month_medians(panel, cols, _splits(panel, splits)))
     return joined.withColumns({
         c: F.coalesce(finite(c), F.col(f"median__{c}")) for c in cols
     }).drop(*[f"median__{c}" for c in cols])
 
 
 def average_rank_wide(panel: DataFrame, cols: list[str], keep: list[str],
-                      splits: int = DEFAULT_SPLITS) -> DataFrame:
+                      splits: int | None = None) -> DataFrame:
     """Each column replaced by its monthly average rank (ties share the mean rank, nulls stay null)."""
+    splits = _splits(panel, splits)
+    if splits == 0:
+        return panel.select(*keep, *[window_average_rank(finite(c), MONTH).alias(c) for c in cols])
     rows = with_row_id(panel.select(*keep, *cols))
     row_cols = [ROW_ID] + keep
     long = to_long(rows, cols, keep=row_cols)
@@ -102,12 +135,22 @@ def average_rank_wide(panel: DataFrame, cols: list[str], keep: list[str],
 
 
 def rank_scale_wide(panel: DataFrame, cols: list[str], keep: list[str],
-                    splits: int = DEFAULT_SPLITS) -> DataFrame:
+                    splits: int | None = None) -> DataFrame:
     """Median-fill each column within its month, then map its dense rank r (from 0) to 2r/max(r) - 1.
 
     The fill value joins the month's distinct values, so it can shift dense ranks.
     A month where max(r) is 0, or with no values, gives 0.
     """
+    splits = _splits(panel, splits)
+    if splits == 0:
+        filled = impute_median(panel.select(*keep, *cols), cols, 0)
+        ranks = filled.select(*keep, *[
+            (F.dense_rank().over(Window.partitionBy(*MONTH).orderBy(F.col(c).asc_nulls_first())) - 1).alias(c)
+            for c in cols])
+        whole = Window.partitionBy(*MONTH)
+        return ranks.select(*keep, *[
+            F.when(F.max(c).over(whole) > 0, 2.0 * F.col(c) / F.max(c).over(whole) - 1.0).otherwise(F.lit(0.0)).alias(c)
+            for c in cols])
     rows = with_row_id(panel.select(*keep, *cols))
     row_cols = [ROW_ID] + keep
     g = MONTH + ["feature"]
