@@ -100,7 +100,15 @@ def zscore(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99
 
     A month whose clipped sd is zero or undefined gives null for the column.
     """
+    splits = _splits(panel, splits)
     clipped = winsorize(panel, cols, lo, hi, splits)
+    if splits == 0:
+        # Months fit one task: moments as window aggregates, one shuffle and no second scan.
+        w = Window.partitionBy(*MONTH)
+        return clipped.withColumns({
+            c: F.when(F.stddev_pop(c).over(w) > 0, (F.col(c) - F.avg(c).over(w)) / F.stddev_pop(c).over(w))
+            for c in cols
+        })
     moments = clipped.groupBy(*MONTH).agg(
         *[F.avg(c).alias(f"mu__{c}") for c in cols],
         *[F.stddev_pop(c).alias(f"sd__{c}") for c in cols],
@@ -123,12 +131,14 @@ def average_rank_wide(panel: DataFrame, cols: list[str], keep: list[str],
                       splits: int | None = None) -> DataFrame:
     """Each column replaced by its monthly average rank (ties share the mean rank, nulls stay null)."""
     splits = _splits(panel, splits)
-    if splits == 0:
-        return panel.select(*keep, *[window_average_rank(finite(c), MONTH).alias(c) for c in cols])
     rows = with_row_id(panel.select(*keep, *cols))
     row_cols = [ROW_ID] + keep
     long = to_long(rows, cols, keep=row_cols)
     g = MONTH + ["feature"]
+    if splits == 0:
+        # One window partitioned by (month, feature) ranks every feature in one shuffle.
+        ranked = long.select(*row_cols, "feature", window_average_rank("value", g).alias("value"))
+        return to_wide(ranked, row_cols, cols, base=rows).drop(ROW_ID)
     lad = value_ladder(long, g, splits=splits).select(*g, "value", average_rank().alias("_r"))
     ranked = long.join(lad, g + ["value"]).select(*row_cols, "feature", F.col("_r").alias("value"))
     return to_wide(ranked, row_cols, cols, base=rows).drop(ROW_ID)
@@ -143,14 +153,19 @@ def rank_scale_wide(panel: DataFrame, cols: list[str], keep: list[str],
     """
     splits = _splits(panel, splits)
     if splits == 0:
-        filled = impute_median(panel.select(*keep, *cols), cols, 0)
-        ranks = filled.select(*keep, *[
-            (F.dense_rank().over(Window.partitionBy(*MONTH).orderBy(F.col(c).asc_nulls_first())) - 1).alias(c)
-            for c in cols])
-        whole = Window.partitionBy(*MONTH)
-        return ranks.select(*keep, *[
-            F.when(F.max(c).over(whole) > 0, 2.0 * F.col(c) / F.max(c).over(whole) - 1.0).otherwise(F.lit(0.0)).alias(c)
-            for c in cols])
+        rows = with_row_id(panel.select(*keep, *cols))
+        row_cols = [ROW_ID] + keep
+        g = MONTH + ["feature"]
+        long = to_long(rows, cols, keep=row_cols, drop_nulls=False)
+        # (month, feature) medians: a table bounded by the calendar and the feature count.
+        med = long.groupBy(*g).agg(F.median("value").alias("_med"))
+        filled = long.join(F.broadcast(med), g).withColumn("value", F.coalesce("value", "_med"))
+        order = Window.partitionBy(*g).orderBy(F.col("value").asc_nulls_first())
+        r = filled.withColumn("_r", F.dense_rank().over(order) - 1)
+        top = F.max("_r").over(Window.partitionBy(*g))
+        scaled = r.select(*row_cols, "feature", F.when(top > 0, 2.0 * F.col("_r") / top - 1.0)
+                          .otherwise(F.lit(0.0)).alias("value"))
+        return to_wide(scaled, row_cols, cols).select(*keep, *cols)
     rows = with_row_id(panel.select(*keep, *cols))
     row_cols = [ROW_ID] + keep
     g = MONTH + ["feature"]
