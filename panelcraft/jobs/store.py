@@ -41,3 +41,12 @@ _INGEST = ("niq_be, prc_highprc_252d, niq_at, mispricing_perf, ni_be, ebit_bev,
            "id, date, ret_eom, gvkey, iid, excntry, stock_ret, year, month, char_date, char_eom")
 
 INGEST_PANEL_SQL = f"SELECT {_INGEST} FROM (SELECT * EXCLUDE (year, month), {_MONTH} FROM ret_sample)"
+
+
+def clean_panel(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The cleaned, labelled panel (winsorized, return-clamped, float features) stored by month."""
+    from panelcraft.plans.clean import clean_panel as clean
+
+    path = out_path or work_dir(spark, "clean_panel")
+    write_month_partitions(clean(read_table(spark, root, "ret_sample")), path)
+    return spark.read.parquet(path)

@@ -210,3 +210,16 @@ def standardize_on_train(rows: DataFrame, cols: list[str], train: DataFrame) ->
         sd = F.col(f"sd__{c}")
         scaled[c] = (finite(c) - F.col(f"mu__{c}")) / F.when(sd > 0, sd).otherwise(F.lit(1.0))
     return joined.withColumns(scaled).drop("_k", *[f"{s}__{c}" for c in cols for s in ("mu", "sd")])
+
+
+def clip_returns(df: DataFrame, cols: list[str], lo: float = -1.0, hi: float = 3.0) -> DataFrame:
+    """Fixed clamp of return-like columns to [lo, hi]; null stays null."""
+    return df.withColumns({c: clamp(F.col(c), F.lit(lo), F.lit(hi)) for c in cols})
+
+
+def union_panels(frames: list[DataFrame]) -> DataFrame:
+    """Bag union by column name; columns missing from a frame are null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -53,3 +53,16 @@ def replace_months(spark: SparkSession, store: str, batch: DataFrame) -> DataFra
 def month_batch(panel: DataFrame, start: int, end: int) -> DataFrame:
     ym = F.col("year") * 100 + F.col("month")
     return panel.where((ym >= start) & (ym <= end))
+
+
+def ingest_csv(spark: SparkSession, src: str, dst: str, columns: list[str], schema=None) -> DataFrame:
+    """Project ``columns`` of a header CSV panel and store them partitioned by month."""
+    from panelcraft.sources.tables import read_panel_csv
+
+    df = read_panel_csv(spark, src, schema=schema)
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing from the CSV: {missing}")
+    out = fill_month(df).select(*dict.fromkeys([*columns, "year", "month"]))
+    write_month_partitions(out, dst)
+    return spark.read.parquet(dst)
