@@ -234,3 +234,28 @@ def backtest_report(spark: SparkSession, root: str, score: str = "be_me") -> Dat
     from panelcraft.plans.backtest import backtest_report as report
 
     return report(read_panel(spark, root), read_market(spark, root), score)
+
+_CHARS = "* EXCLUDE (id, date, ret_eom, gvkey, iid, excntry, stock_ret, year, month, char_date, char_eom)"
+
+FACTOR_ZOO_BACKTEST_SQL = f"""
+WITH p AS (
+  SELECT * EXCLUDE (year, month), coalesce(year, ret_eom // 10000) AS year, coalesce(month, (ret_eom // 100) % 100) AS month
+  FROM ret_sample WHERE stock_ret IS NOT NULL
+),
+n AS (SELECT year, month, count(*) AS n FROM p GROUP BY ALL),
+pc AS (SELECT year, month, stock_ret AS y, {_CHARS} FROM p),
+l AS (SELECT year, month, y, feature, v FROM pc UNPIVOT (v FOR feature IN (COLUMNS(* EXCLUDE (year, month, y)))) WHERE isfinite(v)),
+b AS (
+  SELECT l.*, CAST(floor((rank() OVER (PARTITION BY feature, year, month ORDER BY v)
+                          + (count(*) OVER (PARTITION BY feature, year, month, v) - 1) / 2.0) * 10 / (n.n + 1)) AS INTEGER) AS bucket
+  FROM l JOIN n USING (year, month)
+),
+r AS (SELECT feature, year, month, bucket, avg(y) AS ret FROM b GROUP BY ALL),
+q AS (
+  SELECT feature, year, month, max(ret) FILTER (WHERE bucket = 9) - max(ret) FILTER (WHERE bucket = 0) AS ls
+  FROM r GROUP BY ALL HAVING count(DISTINCT bucket) = 10
+)
+SELECT feature, CAST(count(*) AS INTEGER) AS n_months, avg(ls) AS mean_ls,
+       CASE WHEN stddev_samp(ls) > 0 THEN avg(ls) / stddev_samp(ls) * sqrt(12) END AS sharpe
+FROM q GROUP BY feature
+"""

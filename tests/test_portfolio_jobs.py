@@ -14,6 +14,7 @@ CASES = [
     ("holdings_retention", J.HOLDINGS_RETENTION_SQL, ["leg", "year", "month"]),
     ("leg_turnover", J.LEG_TURNOVER_SQL, ["leg"]),
     ("country_decile_spread", J.COUNTRY_DECILE_SPREAD_SQL, ["excntry"]),
+    ("factor_zoo_backtest", J.FACTOR_ZOO_BACKTEST_SQL, ["feature"]),
 ]
 
 
