@@ -19,11 +19,12 @@ def finite(c: str | Column) -> Column:
 
 
 def fill_month(df: DataFrame, year: str = "year", month: str = "month", eom: str = "ret_eom") -> DataFrame:
-    """Fill null year and month from the month-end date stored as yyyymmdd."""
-    e = F.col(eom)
+    """Period keys as int; null or unparsable year and month are taken from the month-end
+    date stored as yyyymmdd."""
+    e = F.col(eom).try_cast("int")
     return df.withColumns({
-        year: F.coalesce(F.col(year), (e / 10000).cast("int")).cast("int"),
-        month: F.coalesce(F.col(month), ((e / 100).cast("int") % 100)).cast("int"),
+        year: F.coalesce(F.col(year).try_cast("int"), (e / 10000).cast("int")),
+        month: F.coalesce(F.col(month).try_cast("int"), ((e / 100).cast("int") % 100)),
     })
 
 

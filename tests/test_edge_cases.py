@@ -161,3 +161,12 @@ def test_ladder_splits_do_not_change_ranks(spark):
     a = value_ladder(df, ["g"], splits=1).select("value", average_rank().alias("r")).orderBy("value").collect()
     b = value_ladder(df, ["g"], splits=7).select("value", average_rank().alias("r")).orderBy("value").collect()
     assert a == b
+
+
+def test_constant_series_give_null_not_errors(spark):
+    df = spark.createDataFrame([(2020, m, 0.01) for m in range(1, 7)], "year int, month int, port_11 double")
+    assert P.sharpe(df, "port_11").collect()[0].sharpe is None
+    pairs = spark.createDataFrame([(2020, 1, "f", 1.0, float(i)) for i in range(12)],
+                                  "year int, month int, feature string, x double, y double")
+    assert S.rank_correlation(pairs, ["year", "month", "feature"], splits=0).count() == 0
+    assert S.rank_correlation(pairs, ["year", "month", "feature"], splits=2).count() == 0

@@ -40,3 +40,21 @@ def test_clean_panel_rules(spark, roots, tmp_path):
     assert out.where((F.col("stock_ret") < -1) | (F.col("stock_ret") > 3)).count() == 0
     assert dict(out.dtypes)["be_me"] == "float"
     assert out.where(F.isnan("be_me")).count() == 0
+
+
+def test_metrics_and_helpers(spark):
+    from panelcraft.functions.columns import fill_month
+    from panelcraft.operators.features import drop_null_keys, select_numeric
+    from panelcraft.operators.metrics import dedupe_predictions, prediction_dispersion, prediction_error
+
+    df = spark.createDataFrame([(1, 1.0, 1.0), (1, 2.0, 1.0), (None, 3.0, 0.0)], "id long, y double, p double")
+    e = prediction_error(df, "y", "p").collect()[0]
+    assert e.mse == (0 + 1 + 9) / 3
+    assert prediction_dispersion(df, "p", ddof=0).collect()[0].sd_pred > 0
+    assert dedupe_predictions(df, ["id"], ["y", "p"]).collect()[0].y == 1.5
+    assert drop_null_keys(df, ["id"]).count() == 2
+    raw = spark.createDataFrame([("x", None, 20150131, 1, 0.1, 2.0, "a")],
+                                "year string, month int, ret_eom int, id long, stock_ret double, be_me double, iid string")
+    filled = fill_month(raw).collect()[0]
+    assert (filled.year, filled.month) == (2015, 1)
+    assert select_numeric(fill_month(raw)).columns == ["id", "year", "month", "stock_ret", "be_me"]
