@@ -64,3 +64,17 @@ def walk_forward_linear(spark: SparkSession, root: str, test_years: tuple[int, .
 def linear_oos_r2(spark: SparkSession, root: str, test_years: tuple[int, ...] = TEST_YEARS) -> DataFrame:
     """Pooled out-of-sample R^2 (zero benchmark) of each walk-forward linear model."""
     return L.oos_r2(walk_forward_linear(spark, root, test_years), "stock_ret", WF.LINEAR_MODELS)
+
+
+def prediction_backtest(spark: SparkSession, root: str, model: str = "ridge",
+                        test_years: tuple[int, ...] = TEST_YEARS) -> DataFrame:
+    """One-row decile backtest of the walk-forward predictions of one linear model (ridge by
+    default): the predictions feed the decile sort directly, closing the loop from panel to report."""
+    from panelcraft.plans.backtest import backtest_report
+    from panelcraft.sources.tables import read_market
+
+    panel = read_panel(spark, root)
+    feats = _features(spark, root, panel)
+    preds, _ = WF.walk_forward_linear(spark, panel, feats, list(test_years))
+    scored = preds.select("id", "year", "month", "stock_ret", model)
+    return backtest_report(scored, read_market(spark, root), model)

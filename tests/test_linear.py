@@ -84,3 +84,9 @@ def test_walk_forward_predictions_cover_test_rows(spark, roots):
     assert preds.count() == n_test
     r2 = {r.model: r.oos_r2 for r in J.linear_oos_r2(spark, root).collect()}
     assert set(r2) == {"ols", "lasso", "ridge", "en"}
+
+
+def test_prediction_backtest_scores_the_walk_forward_predictions(spark, roots):
+    rows = J.prediction_backtest(spark, roots["sf0.01"]).collect()
+    assert len(rows) == 1 and rows[0].score == "ridge"
+    assert rows[0].n_months is not None
