@@ -144,17 +144,15 @@ def single_file_glob(path: str) -> str:
     return f"{head}/[{tail[0]}]{tail[1:]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise df in the session's checkpoint folder and continue from the stored copy.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write df as Parquet under the session's checkpoint folder and continue from the stored copy.
 
     Used where one intermediate feeds several later steps: they read the stored table
     instead of recomputing its plan, and a lost executor does not replay the lineage.
+    The result is computed once (an RDD checkpoint would compute it a second time
+    to write it) and stored columnar.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if base:
-            spark.sparkContext.setCheckpointDir(base)
-        else:
-            work_dir(spark, "checkpoints")
-    return df.checkpoint(eager=True)
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
