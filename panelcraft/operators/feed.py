@@ -25,10 +25,24 @@ def prints(feed: DataFrame, cutoff=None) -> DataFrame:
     """Distinct 'new' and 'restate' messages, optionally those delivered by ``cutoff``."""
     out = dedupe_feed(feed).where(F.col("change_type").isin(*PRINTS))
     if cutoff is not None:
-        out = out.where(F.col("delivered_at") <= F.lit(cutoff).cast("timestamp"))
+        out = out.where(F.col("delivered_at") <= utc_instant(cutoff))
     return out
 
 
+def utc_instant(t) -> "F.Column":
+    """A timestamp literal for ``t``: a datetime (naive means UTC) or an ISO string.
+
+    Built from text with an explicit UTC offset, so it does not depend on the session
+    or machine time zone."""
+    import datetime as _dt
+
+    if isinstance(t, _dt.datetime):
+        if t.tzinfo is not None:
+            t = t.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        t = t.strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z"
+    return F.lit(t).cast("timestamp")
+
+
 def latest_prints(feed: DataFrame, cutoff=None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Per (id, eom): the latest print by delivered_at, then feed_seq."""
     carried = ["feed_seq", "delivered_at", *extra, *FEED_VALUES]

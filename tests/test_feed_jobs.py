@@ -33,3 +33,13 @@ def test_as_of_ignores_later_messages(spark, roots):
     a = latest_prints(feed, cutoff=cutoff).orderBy("id", "eom").collect()
     b = latest_prints(early, cutoff=cutoff).orderBy("id", "eom").collect()
     assert a == b
+
+
+def test_as_of_cutoff_ignores_session_time_zone(spark, roots):
+    root = roots["odd"]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = J.panel_as_of(spark, root).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == len(duck(root, J.PANEL_AS_OF_SQL))
