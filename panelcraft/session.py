@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -29,24 +33,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
-    Operators that run pandas code inside tasks call this; it zips the package into
-    the session's shared work folder and registers it with ``addPyFile``.
+    Operators that run Python inside tasks call this. The package is zipped on the driver's
+    own disk; ``addPyFile`` has Spark carry it to the executors.
     """
-    import os
-    import zipfile
-
-    from panelcraft.sources.tables import work_dir
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "pyfiles") + ".zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
-        for base, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(base, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    spark.sparkContext.addPyFile(target)
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="panelcraft-"))
+    archive = shutil.make_archive(os.path.join(folder, "panelcraft"), "zip", os.path.dirname(package),
+                                  os.path.basename(package))
+    spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)

@@ -7,7 +7,6 @@ pushed into the Parquet scan by Catalyst.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,24 +115,17 @@ def write_tables_csv(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's written tables, under the session's checkpoint folder.
+    """A fresh folder for a job's written tables, in storage that the whole cluster shares.
 
-    The checkpoint folder is the shared location the cluster names for lineage cuts;
-    only a local session without one gets a private temporary folder.
+    It lies under the session's checkpoint folder, or under its warehouse where none is set.
+    Spark creates it when it writes.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
-        base = tempfile.mkdtemp(prefix="panelcraft-")
-        spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base}/panelcraft/{name}-{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    base = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return f"{base.rstrip('/')}/panelcraft/{name}-{uuid.uuid4().hex}"
 
 
 def single_file_glob(path: str) -> str:
