@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcraft.jobs.feed import DEDUPED_FEED_SQL
-from panelcraft.sources.tables import FEED_SCHEMA, single_file_glob, table_path, work_dir
+from panelcraft.sources.tables import single_file_glob, table_path, work_dir
 from panelcraft.streaming import feed_stream as FS
 
 
@@ -23,8 +23,7 @@ def stream_feed_ingest(spark: SparkSession, root: str, base: str | None = None,
     table, quarantine, ckpt = f"{base}/table", f"{base}/quarantine", f"{base}/_checkpoint"
     for _ in range(1 + restarts):
         FS.ingest_feed_stream(spark, _source(root), table, quarantine, ckpt)
-    cols = [f.name for f in FEED_SCHEMA.fields] + ["year", "month"]
-    return spark.read.parquet(table).select(*cols)
+    return spark.read.schema(FS.TABLE_SCHEMA).parquet(table)
 
 
 def stream_latest_prints(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

@@ -12,12 +12,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcraft.functions.columns import is_month_end_yyyymmdd, normalized_change_type
 from panelcraft.sources.tables import FEED_SCHEMA, FEED_VALUES
 
 CHANGE_TYPES = ("new", "restate", "delist")
 
+# Stored messages: the feed's columns, and the month folders they lie in.
+TABLE_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("year", T.IntegerType()),
+                             T.StructField("month", T.IntegerType())])
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -65,12 +70,12 @@ def ingest_feed_stream(spark: SparkSession, source: str, table: str, quarantine:
                     for y, m in months:
                         c = (F.col("year") == y) & (F.col("month") == m)
                         cond = c if cond is None else (cond | c)
-                    stored = spark.read.parquet(table).where(cond).select("feed_seq")
+                    stored = spark.read.schema(TABLE_SCHEMA).parquet(table).where(cond).select("feed_seq")
                     valid = valid.join(stored, "feed_seq", "left_anti")
             valid.write.mode("append").partitionBy("year", "month").parquet(table)
             bad = norm.where(~F.col("_ok")).drop("_ok")
             if _exists(spark, quarantine):
-                bad = bad.join(spark.read.parquet(quarantine).select("feed_seq"), "feed_seq", "left_anti")
+                bad = bad.join(spark.read.schema(FEED_SCHEMA).parquet(quarantine).select("feed_seq"), "feed_seq", "left_anti")
             bad.write.mode("append").parquet(quarantine)
         finally:
             norm.unpersist()
@@ -106,12 +111,13 @@ def current_latest_prints(spark: SparkSession, updates: str) -> DataFrame:
 
 
 def delivery_counts_stream(spark: SparkSession, source: str, updates: str, checkpoint: str,
-                           watermark: str = "3650 days") -> None:
+                           watermark: str = "36500 days") -> None:
     """Event-time daily windows of deliveries per change type and security.
 
     State is keyed by (day window, change type, id) and holds that security's distinct
     message numbers of the day, so copies count once. The watermark bounds how late a
-    message may arrive; it is set wide so that no message is dropped.
+    message may arrive. A century is more than any feed spans, so files may be read in any
+    order and no message is dropped; state grows with the number of securities and days.
     """
     stream = read_feed_stream(spark, source).withColumn("change_type", normalized_change_type("change_type"))
     counts = (
