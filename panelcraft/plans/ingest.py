@@ -24,23 +24,24 @@ def requested_columns(names: DataFrame) -> list[str]:
     return out
 
 
-def ingest_panel(spark: SparkSession, root: str, out_path: str, list_name: str = "column_names",
-                 files_per_month: int | None = None) -> DataFrame:
-    """Project the listed columns of the raw panel (declared schema) and store them by month.
+def ingest_panel(spark: SparkSession, root: str, out_path: str, list_name: str = "column_names") -> DataFrame:
+    """Project the listed columns of the raw panel and store them by month.
 
-    A listed column the panel lacks is an error. Null year and month are filled from
+    A listed column that the delivered file lacks is an error. Columns with a declared type
+    get it; a new vendor column keeps the file's type. Null year and month are filled from
     ret_eom. Months are replaced, not appended, so a rerun rewrites only its months.
     """
     cols = requested_columns(read_name_list(spark, root, list_name))
-    panel = read_table(spark, root, "ret_sample", PANEL_SCHEMA)
+    panel = read_table(spark, root, "ret_sample")
     missing = [c for c in cols if c not in panel.columns]
     if missing:
         raise ValueError(f"listed columns missing from the panel: {missing}")
     for c in ("year", "month"):
         if c not in cols:
             cols.append(c)
-    out = fill_month(panel).select(*cols)
-    write_month_partitions(out, out_path, files_per_month=files_per_month)
+    types = {f.name: f.dataType for f in PANEL_SCHEMA.fields}
+    out = fill_month(panel).select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in cols])
+    write_month_partitions(out, out_path)
     return spark.read.parquet(out_path).select(*cols)
 
 

@@ -37,3 +37,44 @@ def test_replace_leaves_other_months_untouched(spark, roots, tmp_path):
     assert out.where("year < 2024").count() == before
     assert out.where("year = 2024 and month = 1").count() == panel.where(
         "year = 2024 and month = 1 and stock_ret > 0").count()
+
+
+def _panel_with(spark, root, folder, change, listed=()):
+    """A copy of the panel's first rows with changed columns, and the column list with more names."""
+    panel = change(spark.read.parquet(f"{root}/ret_sample.parquet").limit(200))
+    panel.write.parquet(f"{folder}/ret_sample.parquet")
+    names = spark.read.parquet(f"{root}/char_lists.parquet")
+    more = spark.createDataFrame([("column_names", 900 + i, n, None) for i, n in enumerate(listed)] or [],
+                                 "list_name string, position int, variable string, description string")
+    names.unionByName(more).write.parquet(f"{folder}/char_lists.parquet")
+    return str(folder)
+
+
+def test_ingest_fails_on_a_column_the_file_lacks(spark, roots, tmp_path):
+    root = _panel_with(spark, roots["sf0.001"], tmp_path, lambda p: p.drop("niq_be"))
+    with pytest.raises(ValueError, match="niq_be"):
+        J.ingest_panel(spark, root, str(tmp_path / "store"))
+
+
+def test_ingest_stores_a_new_vendor_column(spark, roots, tmp_path):
+    from pyspark.sql import functions as F
+
+    root = _panel_with(spark, roots["sf0.001"], tmp_path, lambda p: p.withColumn("new_ratio", F.lit(1.5)), ["new_ratio"])
+    assert J.ingest_panel(spark, root, str(tmp_path / "store")).where("new_ratio = 1.5").count() == 200
+
+
+def test_a_large_month_is_split_over_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from panelcraft.sources.store import write_month_partitions
+
+    rows = spark.range(200_000).select(F.rand(1).alias("x"), F.lit(2020).alias("year"),
+                                       F.when(F.col("id") < 10, 2).otherwise(1).alias("month"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        write_month_partitions(rows.repartition(8), str(tmp_path / "s"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = {m: len(list((tmp_path / "s" / "year=2020" / f"month={m}").glob("*.parquet"))) for m in (1, 2)}
+    assert files[1] > 1 and files[2] == 1
