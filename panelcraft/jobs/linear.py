@@ -10,6 +10,7 @@ from panelcraft.plans import walk_forward as WF
 from panelcraft.sources.tables import read_name_list, read_panel
 
 TEST_YEARS = tuple(range(2015, 2026))
+FIRST_YEAR = 2005
 
 
 def _features(spark: SparkSession, root: str, panel: DataFrame) -> list[str]:
@@ -19,7 +20,8 @@ def _features(spark: SparkSession, root: str, panel: DataFrame) -> list[str]:
 
 
 def _window(spark: SparkSession, root: str, test_year: int, models: tuple[str, ...]):
-    panel = read_panel(spark, root)
+    # A window fits and validates on the years before its test year; ranks are taken month by month.
+    panel = read_panel(spark, root, years=(FIRST_YEAR, test_year - 1))
     feats = _features(spark, root, panel)
     scaled = WF.linear_inputs(panel, feats)
     return WF.linear_fits(spark, scaled, feats, [test_year], models=models), feats

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.functions.columns import finite
 from panelcraft.jobs.screens import SELECTION_END, SELECTION_START
 from panelcraft.operators import splits as SP
 from panelcraft.operators.screens import in_month_window
@@ -12,7 +13,7 @@ from panelcraft.sources.tables import read_panel
 
 
 def _labelled(spark: SparkSession, root: str) -> DataFrame:
-    return read_panel(spark, root).where(F.col("stock_ret").isNotNull())
+    return read_panel(spark, root).where(finite("stock_ret").isNotNull())
 
 
 def expanding_windows(spark: SparkSession, root: str, start: int = 2005,

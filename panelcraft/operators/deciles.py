@@ -104,9 +104,9 @@ def pivot_buckets(bucket_ret: DataFrame, group_cols: list[str], buckets: int = 1
 
 
 def scored_rows(panel: DataFrame, score: str, target: str = "stock_ret", keep: list[str] | None = None) -> DataFrame:
-    """Labelled rows (non-null target) with the score as a finite-or-null ``score`` column."""
+    """Labelled rows (finite target) with the score as a finite-or-null ``score`` column."""
     keep = keep or []
-    return panel.where(F.col(target).isNotNull()).select(
+    return panel.where(finite(target).isNotNull()).select(
         *keep, finite(score).cast("double").alias("score"), F.col(target)
     )
 

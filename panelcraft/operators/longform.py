@@ -36,11 +36,12 @@ def to_wide(long: DataFrame, row_cols: list[str], features: list[str], base: Dat
 
     ``base`` holds every row (its row_cols); rows absent from ``long`` (all values
     null) still appear, with null features. It is unioned in as marker rows rather
-    than joined, so the pivot is the only shuffle.
+    than joined. Narrow (row, feature, value) parts are brought together by the first of
+    ``row_cols``, which names the row; both steps of the pivot then need no other shuffle.
     """
     parts = long.select(*row_cols, feature, F.col(value).cast("double").alias(value))
     if base is not None:
         markers = base.select(*row_cols, F.lit(None).cast("string").alias(feature),
                               F.lit(None).cast("double").alias(value))
         parts = parts.unionByName(markers)
-    return parts.groupBy(*row_cols).pivot(feature, features).agg(F.first(value))
+    return parts.repartition(row_cols[0]).groupBy(*row_cols).pivot(feature, features).agg(F.first(value))

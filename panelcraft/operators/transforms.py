@@ -100,15 +100,7 @@ def zscore(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99
 
     A month whose clipped sd is zero or undefined gives null for the column.
     """
-    splits = _splits(panel, splits)
     clipped = winsorize(panel, cols, lo, hi, splits)
-    if splits == 0:
-        # Months fit one task: moments as window aggregates, one shuffle and no second scan.
-        w = Window.partitionBy(*MONTH)
-        return clipped.withColumns({
-            c: F.when(F.stddev_pop(c).over(w) > 0, (F.col(c) - F.avg(c).over(w)) / F.stddev_pop(c).over(w))
-            for c in cols
-        })
     moments = clipped.groupBy(*MONTH).agg(
         *[F.avg(c).alias(f"mu__{c}") for c in cols],
         *[F.stddev_pop(c).alias(f"sd__{c}") for c in cols],

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.functions.columns import finite
 from panelcraft.operators import linear as L
 from panelcraft.operators.splits import expanding_windows
 from panelcraft.operators.transforms import rank_scale_wide
@@ -16,7 +17,7 @@ LINEAR_MODELS = ("ols", "lasso", "ridge", "en")
 def linear_inputs(panel: DataFrame, features: list[str], target: str = "stock_ret",
                   keep: tuple[str, ...] = ("id", "year", "month", "ret_eom")) -> DataFrame:
     """Labelled rows (target first filtered), features median-filled and rank-scaled per month."""
-    rows = panel.where(F.col(target).isNotNull())
+    rows = panel.where(finite(target).isNotNull())
     return rank_scale_wide(rows, features, keep=[*keep, target])
 
 

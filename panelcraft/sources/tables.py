@@ -69,9 +69,19 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(table_path(root, name))
 
 
-def read_panel(spark: SparkSession, root: str, name: str = "ret_sample") -> DataFrame:
-    """The raw panel with year and month filled from ret_eom where null."""
-    return fill_month(read_table(spark, root, name))
+def read_panel(spark: SparkSession, root: str, name: str = "ret_sample",
+               years: tuple[int, int] | None = None) -> DataFrame:
+    """The raw panel with year and month filled from ret_eom where null.
+
+    ``years`` keeps the rows from its first to its last year; the stored column's part of
+    that condition reaches the scan.
+    """
+    panel = read_table(spark, root, name)
+    if years is None:
+        return fill_month(panel)
+    stored = F.col("year")
+    return fill_month(panel.where(stored.isNull() | ((stored >= years[0]) & (stored <= years[1])))).where(
+        F.col("year").between(*years))
 
 
 def read_feed(spark: SparkSession, root: str, name: str = "ret_feed") -> DataFrame:
