@@ -128,40 +128,53 @@ def train(texts: list[str], labels: list[str]) -> LanguageModels:
     for text, label in zip(texts, labels):
         seen[label] += 1
         (fit if seen[label] % CALIBRATION_STEP else held).append((text, number[label]))
-    points, ends = characters([t for t, _ in fit])
-    owner = np.repeat([k for _, k in fit], np.diff(ends, prepend=0))
-    keys, places, n_langs = hashes(points), np.flatnonzero(points), len(languages)
-    grams, where, row_of = {}, {}, {}
+    own, before, found = _distinct_grams(fit, len(languages))
+    grams, first, row = {}, {}, {0: np.zeros(len(found), dtype=np.int64)}
     for k in range(1, ORDER + 1):
-        grams[k], first, row_of[k] = np.unique(keys[k][places], return_index=True, return_inverse=True)
-        where[k] = places[first]
-    row_at = {k: np.zeros(len(points), dtype=np.int64) for k in grams}
-    for k, rows in row_of.items():
-        row_at[k][places] = rows
-    counts = {ORDER: np.bincount(row_of[ORDER] * n_langs + owner[places],
-                                 minlength=len(grams[ORDER]) * n_langs).reshape(-1, n_langs).astype(float)}
+        grams[k], first[k], row[k] = np.unique(own[k], return_index=True, return_inverse=True)
+    counts = {ORDER: found}
     for k in range(ORDER - 1, 0, -1):
-        counts[k] = np.zeros((len(grams[k]), n_langs))
-        np.add.at(counts[k], row_at[k][where[k + 1]], counts[k + 1] > 0)
+        counts[k] = np.zeros((len(grams[k]), len(languages)))
+        np.add.at(counts[k], row[k][first[k + 1]], counts[k + 1] > 0)
     models = LanguageModels(languages, grams)
-    lower = np.full((1, n_langs), 1 / CHARSET)
+    lower = np.full((1, len(languages)), 1 / CHARSET)
     for k in range(1, ORDER + 1):
         ones, twos = (counts[k] == 1).sum(axis=0), (counts[k] == 2).sum(axis=0)
         discount = np.clip(ones / np.maximum(ones + 2 * twos, 1), 0.1, 0.9)
-        context, row = np.unique(keys[k - 1][where[k] - 1], return_inverse=True)
-        total, types = np.zeros((2, len(context), n_langs))
-        np.add.at(total, row, counts[k])
-        np.add.at(types, row, counts[k] > 0)
+        context, at = np.unique(before[k - 1][first[k]], return_inverse=True)
+        total, types = np.zeros((2, len(context), len(languages)))
+        np.add.at(total, at, counts[k])
+        np.add.at(types, at, counts[k] > 0)
         known = total > 0
         left = np.where(known, discount * types / np.maximum(total, 1), 1.0)
-        shorter = lower[row_at[k - 1][where[k]]] if k > 1 else lower
-        lower = np.maximum(counts[k] - discount, 0) / np.maximum(total, 1)[row] + left[row] * shorter
+        shorter = lower[row[k - 1][first[k]]]
+        lower = np.maximum(counts[k] - discount, 0) / np.maximum(total, 1)[at] + left[at] * shorter
         models.logs[k], models.contexts[k] = np.log(lower).astype(np.float32), context
         models.backoff[k] = np.log(left).astype(np.float32)
     _calibrate(models, held or fit)
     return models
 
 
+def _distinct_grams(fit: list[tuple[str, int]], n_languages: int) -> tuple[dict, dict, np.ndarray]:
+    """Hashes by order of every distinct longest n-gram's end, of the place before it, and its counts per language.
+
+    Texts are read in blocks, so that only distinct n-grams stay in memory.
+    """
+    parts = []
+    for language in range(n_languages):
+        for _, _, texts in blocks([t for t, k in fit if k == language], BLOCK_CHARS):
+            points, _ = characters(texts)
+            keys, places = hashes(points), np.flatnonzero(points)
+            _, at, n = np.unique(keys[ORDER][places], return_index=True, return_counts=True)
+            at = places[at]
+            parts.append(([keys[k][at] for k in keys], [keys[k][at - 1] for k in keys], np.full(len(at), language), n))
+    own, before = ({k: np.concatenate([p[side][k] for p in parts]) for k in range(ORDER + 1)} for side in (0, 1))
+    _, first, row = np.unique(own[ORDER], return_index=True, return_inverse=True)
+    counts = np.zeros((len(first), n_languages))
+    np.add.at(counts, (row, np.concatenate([p[2] for p in parts])), np.concatenate([p[3] for p in parts]))
+    return {k: v[first] for k, v in own.items()}, {k: v[first] for k, v in before.items()}, counts
+
+
 def _calibrate(models: LanguageModels, held: list[tuple[str, int]]) -> None:
     """Set the rejection limit from held-out texts and the same texts with their letters shuffled.
 
@@ -170,8 +183,9 @@ def _calibrate(models: LanguageModels, held: list[tuple[str, int]]) -> None:
     """
     rng = np.random.default_rng(7)
     languages = np.array([k for _, k in held])
-    real, n = models.cross_entropy([t for t, _ in held])
-    mixed, _ = models.cross_entropy(["".join(rng.permutation(list(t))) for t, _ in held])
+    real, n, mixed = map(np.concatenate, zip(*[
+        (*models.cross_entropy(texts), models.cross_entropy(["".join(rng.permutation(list(t))) for t in texts])[0])
+        for _, _, texts in blocks([t for t, _ in held], BLOCK_CHARS)]))
     limit, spread = np.full((2, len(models.languages)), np.nan)
     for k in set(languages.tolist()):
         own = languages == k
