@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.llm.running_totals import add_running_total, block_starts
-from panelcraft.llm.text import word_count
+from panelcraft.llm.text import let, word_count
 from panelcraft.sources.tables import cut_lineage
 
 BUDGET = 65_536
@@ -75,7 +75,7 @@ def pack(docs: DataFrame, row_id: str = "doc_id", text: str = "text", length: Co
         F.max("length").alias("longest"), F.count("*").alias("n")).orderBy("bin").toPandas()
     bounds = best_bounds(bins["longest"].to_numpy(), bins["n"].to_numpy(), buckets) or [0]
     array = F.array(*[F.lit(b).cast("long") for b in bounds])
-    bucket = F.get(F.filter(array, lambda b: b >= F.col("length")), F.lit(0))
+    bucket = let(F.col("length"), lambda n: F.get(F.filter(array, lambda b: b >= n), F.lit(0)))
     keyed = narrow.select(row_id, bucket.alias("bucket_length"), F.lit(1).alias("_one"))
     groups = keyed.groupBy("bucket_length").agg(F.count("*").alias("_n_rows"))
     starts = block_starts(keyed, groups, "bucket_length", row_id, "_one", seed)
