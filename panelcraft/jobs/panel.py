@@ -9,7 +9,7 @@ from panelcraft.functions.columns import finite, yyyymmdd_to_date
 from panelcraft.operators import quality as Q
 from panelcraft.operators.features import resolve_feature_list as _resolve
 from panelcraft.operators.longform import to_long
-from panelcraft.operators.ranking import ladder_median, plan_splits, value_ladder
+from panelcraft.operators.ranking import group_quantiles
 from panelcraft.sources.tables import read_name_list, read_panel, read_table, work_dir
 from panelcraft.spec import DEFAULT_SPEC
 
@@ -103,14 +103,9 @@ def cross_section_describe(spark: SparkSession, root: str) -> DataFrame:
         "min": lambda c: F.min(finite(c)),
         "max": lambda c: F.max(finite(c)),
     }
-    if plan_splits(panel, ["year", "month"]) == 0:
-        stats["median"] = lambda c: F.median(finite(c))
-        out = Q.stats_long(panel, ["year", "month"], cols, stats)
-    else:
-        base = Q.stats_long(panel, ["year", "month"], cols, stats)
-        long = to_long(panel, cols, keep=["year", "month"])
-        med = ladder_median(value_ladder(long, ["year", "month", "feature"]), ["year", "month", "feature"])
-        out = base.join(med.drop("n"), ["year", "month", "feature"], "left")
+    keys = ["year", "month", "feature"]
+    medians = group_quantiles(to_long(panel, cols, keep=["year", "month"]), keys, {"median": 0.5})
+    out = Q.stats_long(panel, ["year", "month"], cols, stats).join(medians, keys, "left")
     return out.select("year", "month", "feature", "n", "mean", "sd", "min", "median", "max")
 
 

@@ -11,85 +11,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.functions.columns import finite
-from pyspark.sql import Window
-
-from panelcraft.operators.ranking import DEFAULT_SPLITS, average_rank, use_ladder, value_ladder, window_average_rank
+from panelcraft.operators.ranking import RANGE_ROWS, attach, value_cuts, with_average_rank
 
 LONG_BUCKET, SHORT_BUCKET = 9, 0
 
 
-def _bucket_expr(n_all: str, buckets: int):
-    return F.floor(average_rank() * buckets / (F.col(n_all) + 1)).cast("int")
-
-
 def group_sizes(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     """Rows per group, null scores included: the n of the bucket rule."""
     return rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n_all"))
 
 
-def bucket_ladder(rows: DataFrame, group_cols: list[str], score: str = "score", target: str | None = "stock_ret",
-                  buckets: int = 10, splits: int = DEFAULT_SPLITS, sizes: DataFrame | None = None) -> DataFrame:
-    """Per group and distinct score: cnt, bucket and (if target) the target's sum.
-
-    ``rows`` must already hold finite-or-null scores. Group sizes count null-score rows;
-    pass ``sizes`` (from ``group_sizes``, keyed by a subset of group_cols) when rows
-    no longer hold the null-score rows, as in the long layout.
-    """
-    if sizes is None:
-        sizes = group_sizes(rows, group_cols)
-    keys = [c for c in sizes.columns if c != "_n_all"]
-    extra = [F.sum(target).alias("_ret_sum")] if target else []
-    lad = value_ladder(rows, group_cols, score, extra_aggs=extra, splits=splits)
-    return lad.join(sizes, keys).withColumn("bucket", _bucket_expr("_n_all", buckets))
-
-
-def window_buckets(rows: DataFrame, group_cols: list[str], score: str = "score", buckets: int = 10) -> DataFrame:
-    """Buckets with windows partitioned by the group: one shuffle, one task per group."""
-    n_all = F.count(F.lit(1)).over(Window.partitionBy(*group_cols))
-    r = window_average_rank(score, group_cols)
-    return rows.withColumn("bucket", F.floor(r * buckets / (n_all + 1)).cast("int"))
-
-
 def assign_buckets(rows: DataFrame, group_cols: list[str], score: str = "score", buckets: int = 10,
-                   splits: int | None = None) -> DataFrame:
+                   sizes: DataFrame | None = None, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Every input row with its bucket (null where the score is null), repeats kept.
 
-    Bounded groups use ``window_buckets``; otherwise the split ladder is joined back,
-    with null-score rows bypassing the join so a mostly-null column cannot pile its
-    rows onto one join partition.
+    ``rows`` must hold finite-or-null scores. ``sizes`` (from ``group_sizes``, keyed by some of
+    group_cols) gives the bucket rule's n when ``rows`` lack the null-score rows, as in the
+    long layout.
     """
-    if not use_ladder(rows, group_cols, splits):
-        return window_buckets(rows, group_cols, score, buckets)
-    splits = splits or DEFAULT_SPLITS
-    s = F.col(score)
-    lad = bucket_ladder(rows, group_cols, score, target=None, buckets=buckets, splits=splits)
-    scored = rows.where(s.isNotNull()).join(lad.select(*group_cols, score, "bucket"), group_cols + [score])
-    unscored = rows.where(s.isNull()).withColumn("bucket", F.lit(None).cast("int"))
-    return scored.unionByName(unscored)
+    cuts = value_cuts(rows, group_cols, score, range_rows)
+    if sizes is None:
+        sizes = cuts.select(*group_cols, F.col("_rows").alias("_n_all"))
+    keys = [c for c in sizes.columns if c != "_n_all"]
+    ranked = attach(with_average_rank(rows, group_cols, score, "_r", cuts=cuts), F.broadcast(sizes), keys)
+    bucket = F.floor(F.col("_r") * buckets / (F.col("_n_all") + 1)).cast("int")
+    return ranked.withColumn("bucket", bucket).drop("_r", "_n_all")
 
 
 def bucket_returns(rows: DataFrame, group_cols: list[str], score: str = "score", target: str = "stock_ret",
-                   buckets: int = 10, splits: int | None = None, sizes: DataFrame | None = None) -> DataFrame:
-    """Equal-weight mean target per group and bucket.
-
-    Bounded groups: window buckets, then one aggregate on the same partitioning. Otherwise
-    straight from the split ladder (no per-row join). ``sizes`` gives the bucket rule's n
-    when ``rows`` lack the null-score rows (the long layout).
-    """
-    if not use_ladder(rows, group_cols, splits):
-        if sizes is None:
-            b = window_buckets(rows, group_cols, score, buckets)
-        else:
-            keys = [c for c in sizes.columns if c != "_n_all"]
-            r = window_average_rank(score, group_cols)
-            b = rows.join(F.broadcast(sizes), keys).withColumn(
-                "bucket", F.floor(r * buckets / (F.col("_n_all") + 1)).cast("int"))
-        return b.where(F.col("bucket").isNotNull()).groupBy(*group_cols, "bucket").agg(
-            F.avg(target).alias("ret"), F.count(F.lit(1)).alias("n_names"))
-    lad = bucket_ladder(rows, group_cols, score, target, buckets, splits or DEFAULT_SPLITS, sizes)
-    return lad.groupBy(*group_cols, "bucket").agg(
-        (F.sum("_ret_sum") / F.sum("cnt")).alias("ret"), F.sum("cnt").alias("n_names")
-    )
+                   buckets: int = 10, sizes: DataFrame | None = None, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Equal-weight mean target and number of rows per group and bucket."""
+    assigned = assign_buckets(rows, group_cols, score, buckets, sizes, range_rows)
+    return assigned.where(F.col("bucket").isNotNull()).groupBy(*group_cols, "bucket").agg(
+        F.avg(target).alias("ret"), F.count(F.lit(1)).alias("n_names"))
 
 
 def pivot_buckets(bucket_ret: DataFrame, group_cols: list[str], buckets: int = 10) -> DataFrame:
@@ -112,12 +66,11 @@ def scored_rows(panel: DataFrame, score: str, target: str = "stock_ret", keep: l
 
 
 def decile_portfolios(panel: DataFrame, score: str = "be_me", target: str = "stock_ret",
-                      by: list[str] | None = None, buckets: int = 10, splits: int | None = None) -> DataFrame:
+                      by: list[str] | None = None, buckets: int = 10) -> DataFrame:
     """Monthly equal-weight decile returns port_1..port_10 and port_11 = port_10 - port_1.
 
     ``by`` adds grouping columns (a country, a model...) so many sorts run in one job.
     """
     groups = list(by or []) + ["year", "month"]
     rows = scored_rows(panel, score, target, keep=groups)
-    return pivot_buckets(bucket_returns(rows, groups, "score", target, buckets, splits), groups, buckets)
-
+    return pivot_buckets(bucket_returns(rows, groups, "score", target, buckets), groups, buckets)

@@ -1,176 +1,145 @@
-"""Exact within-group ranks and quantiles that scale past one task per group.
-
-The core is ``value_ladder``: for every group (a month, a month and feature, a
-country and month ...) it lists the distinct non-null values with their
-multiplicity and how many values lie strictly below each. Average ranks, dense
-ranks, deciles, medians and interpolated quantiles all follow from that table
-with plain column arithmetic.
-
-Why not ``Window.partitionBy(group).orderBy(value)`` over the rows? Such a window
-sorts each group inside a single task; one hot month or country would then sit
-on one executor. Here repeated values are first collapsed by a map-side
-combined ``groupBy``, and each group's distinct values are cut into ``splits``
-value ranges at approximate quantiles, so a hot group is sorted by ``splits``
-tasks. A tiny per-range totals table then turns the local counts into exact
-global ones. The approximation only balances the work; every result is exact.
+"""Exact within-group ranks and quantiles, with large groups cut into value ranges.
+
+``Window.partitionBy(group).orderBy(value)`` sorts a whole group in one task. Here every
+group is cut into value ranges of about ``RANGE_ROWS`` rows at approximate quantiles, each
+range is sorted by its own task, and the number of rows in lower ranges is added to the
+local rank. A value that fills ranges by itself gets a range of its own, which needs no
+sorting and stays spread over many tasks. A small group has one range. The approximate
+quantiles only balance the work; every result is exact.
+
+The cuts are stored once per ranking: a quantile sketch may differ between two runs, and
+all steps must agree on them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Value ranges each group is cut into before sorting.
-DEFAULT_SPLITS = 8
-
-
-def value_ladder(df: DataFrame, group_cols: list[str], value: str = "value",
-                 extra_aggs: list[Column] | None = None, splits: int = DEFAULT_SPLITS) -> DataFrame:
-    """Distinct non-null values per group with their place in the sorted group.
-
-    Columns: group_cols, value, cnt (rows holding the value), below (values strictly
-    smaller), dbelow (distinct values strictly smaller), n (non-null values in the
-    group), nd (distinct values in the group), plus any ``extra_aggs`` computed per
-    (group, value).
-    """
+from panelcraft.sources.tables import cut_lineage
+
+# Rows that one value range holds, roughly, and the most ranges of a group. The second bounds
+# the tables of cuts and range sizes by the number of groups, whatever the number of rows.
+RANGE_ROWS = 1_000_000
+MAX_RANGES = 64
+
+_HELPERS = ["_n", "_cuts", "_hot", "_range", "_before", "_in", "_dbefore", "_nd", "_spread"]
+
+
+def attach(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join to a table with one row per key; null keys match null keys."""
+    names = {k: f"_key_{k}" for k in keys}
+    on = reduce(and_, [F.col(k).eqNullSafe(F.col(n)) for k, n in names.items()])
+    return rows.join(table.withColumnsRenamed(names), on, "left").drop(*names.values())
+
+
+def value_cuts(rows: DataFrame, group_cols: list[str], value: str = "value",
+               range_rows: int = RANGE_ROWS) -> DataFrame:
+    """One stored row per group: _rows, _n (with a value), _cuts between ranges and _hot, the
+    cuts that fill a range by themselves."""
+    fractions = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    groups = rows.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(value).alias("_n"),
+        F.percentile_approx(value, fractions, 1000).alias("_p"))
+    k = F.least(F.ceil(F.col("_n") / range_rows), F.lit(MAX_RANGES))
+    picks = F.transform(F.sequence(F.lit(1), F.greatest(k - 1, F.lit(1))),
+                        lambda i: F.get("_p", (F.floor(i * MAX_RANGES / k) - 1).cast("int")))
+    groups = groups.withColumn("_picks", F.when(k > 1, picks).otherwise(F.array().cast("array<double>")))
+    repeated = F.filter("_picks", lambda x, i: (i > 0) & (x == F.get("_picks", i - 1)))
+    return cut_lineage(groups.select(
+        *group_cols, "_rows", "_n", F.array_distinct("_picks").alias("_cuts"),
+        F.array_distinct(repeated).alias("_hot")), "value-cuts")
+
+
+def _in_ranges(rows: DataFrame, group_cols: list[str], value: str, cuts: DataFrame) -> DataFrame:
+    """Rows with the number of their value range: even, or odd for the range of a single value."""
+    v = F.col(value)
+    joined = attach(rows, cuts.select(*group_cols, "_n", "_cuts", "_hot"), group_cols)
+    number = F.size(F.filter("_cuts", lambda c: c < v)) * 2 + F.array_contains("_hot", v).cast("int")
+    return joined.withColumn("_range", F.when(v.isNotNull(), number))
+
+
+def _placed(rows: DataFrame, group_cols: list[str], value: str, cuts: DataFrame, source: DataFrame,
+            distinct: bool = False) -> DataFrame:
+    """Rows with their range, its size (_in) and the rows in lower ranges (_before); with
+    ``distinct`` also the distinct values in lower ranges (_dbefore) and in the group (_nd)."""
     g = list(group_cols)
-    aggs = [F.count(F.lit(1)).alias("cnt")] + list(extra_aggs or [])
-    d = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(*aggs)
-    extra_names = [c for c in d.columns if c not in set(g) | {value, "cnt"}]
-
-    if splits <= 1:
-        w = Window.partitionBy(*g).orderBy(value)
-        wall = Window.partitionBy(*g)
-        return d.select(
-            *g, value, "cnt", *extra_names,
-            (F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("cnt")).alias("below"),
-            (F.row_number().over(w) - 1).alias("dbelow"),
-            F.sum("cnt").over(wall).alias("n"),
-            F.count(F.lit(1)).over(wall).alias("nd"),
-        )
-
-    fracs = [i / splits for i in range(1, splits)]
-    cuts = d.groupBy(*g).agg(F.percentile_approx(value, fracs, 1000).alias("_cuts"))
-    d = d.join(cuts, g).withColumn(
-        "_part", F.size(F.filter("_cuts", lambda x: x < F.col(value)))
-    ).drop("_cuts")
-
-    w = Window.partitionBy(*g, "_part").orderBy(value)
-    local = d.select(
-        *g, "_part", value, "cnt", *extra_names,
-        (F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("cnt")).alias("_lb"),
-        (F.row_number().over(w) - 1).alias("_ldb"),
-    )
-    tw = Window.partitionBy(*g).orderBy("_part")
-    tall = Window.partitionBy(*g)
-    totals = (
-        d.groupBy(*g, "_part").agg(F.sum("cnt").alias("_pc"), F.count(F.lit(1)).alias("_pd"))
-        .select(
-            *g, "_part",
-            (F.sum("_pc").over(tw) - F.col("_pc")).alias("_off"),
-            (F.sum("_pd").over(tw) - F.col("_pd")).alias("_doff"),
-            F.sum("_pc").over(tall).alias("n"),
-            F.sum("_pd").over(tall).alias("nd"),
-        )
-    )
-    return local.join(totals, g + ["_part"]).select(
-        *g, value, "cnt", *extra_names,
-        (F.col("_lb") + F.col("_off")).alias("below"),
-        (F.col("_ldb") + F.col("_doff")).alias("dbelow"),
-        "n", "nd",
-    )
-
-
-def average_rank() -> Column:
-    """Ascending rank with ties sharing the mean of the ranks they span (1-based)."""
-    return F.col("below") + (F.col("cnt") + 1) / 2.0
-
-
-def dense_rank0() -> Column:
-    """Zero-based dense rank: the number of distinct smaller values."""
-    return F.col("dbelow")
-
-
-def _value_at(pos: Column, value: str) -> Column:
-    """Aggregate picking the value whose run of repeats covers a zero-based position."""
-    return F.max(F.when((F.col("below") <= pos) & (pos < F.col("below") + F.col("cnt")), F.col(value)))
-
-
-def ladder_quantiles(ladder: DataFrame, group_cols: list[str], qs: dict[str, float],
-                     value: str = "value") -> DataFrame:
-    """Exact quantiles per group, interpolating linearly at position q*(n-1).
-
-    ``qs`` maps output column name to q. Groups with no values are absent.
+    held = _in_ranges(source.select(*g, value), g, value, cuts).where(F.col(value).isNotNull())
+    if distinct:
+        held = held.groupBy(*g, "_range", value).agg(F.count(F.lit(1)).alias("_c"))
+        sizes = held.groupBy(*g, "_range").agg(F.sum("_c").alias("_in"), F.count(F.lit(1)).alias("_d"))
+    else:
+        # A group with one range has nothing below it, so only split groups are counted.
+        sizes = held.where(F.size("_cuts") > 0).groupBy(*g, "_range").agg(F.count(F.lit(1)).alias("_in"))
+    lower = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sizes.select(*g, "_range", "_in", F.sum("_in").over(lower).alias("_before"), *([
+        F.coalesce(F.sum("_d").over(lower), F.lit(0)).alias("_dbefore"),
+        F.sum("_d").over(Window.partitionBy(*g)).alias("_nd")] if distinct else []))
+    # At most 2 * MAX_RANGES rows per group.
+    out = attach(_in_ranges(rows, g, value, cuts), F.broadcast(totals), [*g, "_range"])
+    one_value = F.coalesce(F.col("_range") % 2 == 1, F.lit(True))
+    return out.withColumns({
+        "_before": F.when(F.col(value).isNotNull(), F.coalesce("_before", F.lit(0))),
+        "_in": F.coalesce("_in", "_n"),
+        # Rows that need no sorting stay apart by the task that reads them.
+        "_spread": F.when(one_value, F.spark_partition_id()).otherwise(F.lit(-1)),
+    })
+
+
+def with_average_rank(rows: DataFrame, group_cols: list[str], value: str = "value", name: str = "rank",
+                      cuts: DataFrame | None = None, source: DataFrame | None = None,
+                      range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Every row with the average rank of its value in its group: ties share the mean of the
+    ranks they span, from 1; null stays null.
+
+    ``source`` holds the same groups and values as ``rows`` where those are costly to compute.
     """
-    n1 = F.col("n") - 1
-    aggs = []
-    for name, q in qs.items():
-        pos = F.lit(float(q)) * n1
-        lo = F.floor(pos)
-        aggs += [
-            _value_at(lo, value).alias(f"_{name}_a"),
-            _value_at(F.ceil(pos), value).alias(f"_{name}_b"),
-            F.first(pos - lo).alias(f"_{name}_t"),
-        ]
-    out = ladder.groupBy(*group_cols).agg(F.first("n").alias("n"), *aggs)
-    cols = []
-    for name in qs:
-        a, b, t = F.col(f"_{name}_a"), F.col(f"_{name}_b"), F.col(f"_{name}_t")
-        cols.append((a + (b - a) * t).alias(name))
-    return out.select(*group_cols, "n", *cols)
-
-
-def ladder_median(ladder: DataFrame, group_cols: list[str], value: str = "value",
-                  name: str = "median") -> DataFrame:
-    """Exact median per group: the middle value, or the mean of the two middle values."""
-    n1 = F.col("n") - 1
-    out = ladder.groupBy(*group_cols).agg(
-        F.first("n").alias("n"),
-        _value_at(F.floor(n1 / 2), value).alias("_a"),
-        _value_at(F.ceil(n1 / 2), value).alias("_b"),
-    )
-    return out.select(*group_cols, "n", ((F.col("_a") + F.col("_b")) / 2).alias(name))
-
-
-# Largest group, in rows, that one task ranks with a plain window.
-ONE_TASK_GROUP_ROWS = 4_000_000
-
-
-def fits_one_task(df: DataFrame, group_cols: list[str], limit: int = ONE_TASK_GROUP_ROWS) -> bool:
-    """True when no group has more than ``limit`` rows (one small aggregate job).
-
-    Callers use it to pick the plan: plain windows partitioned by the group (one
-    shuffle, each group sorted by one task) when groups are bounded, the split
-    ladder otherwise.
+    source = rows if source is None else source
+    cuts = value_cuts(source, group_cols, value, range_rows) if cuts is None else cuts
+    at = _placed(rows, group_cols, value, cuts, source)
+    part = [*group_cols, "_range", "_spread"]
+    alone = F.col("_range") % 2 == 1
+    below = F.when(alone, F.lit(0)).otherwise(F.rank().over(Window.partitionBy(*part).orderBy(value)) - 1)
+    ties = F.when(alone, F.col("_in")).otherwise(F.count(F.lit(1)).over(Window.partitionBy(*part, value)))
+    return at.withColumn(name, F.col("_before") + below + (ties + 1) / 2.0).drop(*_HELPERS)
+
+
+def with_dense_rank(rows: DataFrame, group_cols: list[str], value: str, name: str, top: str,
+                    cuts: DataFrame) -> DataFrame:
+    """Every row with the number of distinct smaller values in its group, and the largest such
+    number of the group as ``top``; both null where the value is."""
+    at = _placed(rows, group_cols, value, cuts, rows, distinct=True)
+    order = Window.partitionBy(*group_cols, "_range", "_spread").orderBy(value)
+    local = F.when(F.col("_range") % 2 == 1, F.lit(0)).otherwise(F.dense_rank().over(order) - 1)
+    return at.withColumns({name: F.col("_dbefore") + local, top: F.col("_nd") - 1}).drop(*_HELPERS)
+
+
+def group_quantiles(rows: DataFrame, group_cols: list[str], qs: dict[str, float], value: str = "value",
+                    cuts: DataFrame | None = None, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Exact quantiles per group, interpolating linearly at position q * (n - 1).
+
+    ``qs`` maps output column name to q. Groups without values are absent. Only the value
+    ranges that hold a wanted position are shuffled and sorted.
     """
-    top = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0]
-    return top is None or top <= limit
-
-
-def use_ladder(df: DataFrame, group_cols: list[str], splits: int | None) -> bool:
-    """``splits=None`` decides from the data, 0 forces plain windows, >= 1 forces the ladder."""
-    if splits is not None:
-        return splits > 0
-    return not fits_one_task(df, group_cols)
-
-
-def plan_splits(df: DataFrame, group_cols: list[str]) -> int:
-    """0 (plain windows) when groups of ``df`` fit one task, else the default split count.
-
-    Checked once on a wide table, the result serves every later step whose groups
-    nest inside these (a month and feature inside its month)."""
-    return 0 if fits_one_task(df, group_cols) else DEFAULT_SPLITS
-
-
-def window_average_rank(value: str | Column, group_cols: list[str]) -> Column:
-    """Average rank (ties share the mean rank) of a non-null value within its group, as a window.
-
-    min rank = rank() ascending; max rank = n - rank() descending + 1; nulls stay null.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    asc = Window.partitionBy(*group_cols).orderBy(v.asc_nulls_last())
-    desc = Window.partitionBy(*group_cols).orderBy(v.desc_nulls_last())
-    n = F.count(v).over(Window.partitionBy(*group_cols))
-    lo = F.rank().over(asc)
-    hi = n - F.rank().over(desc) + 1
-    return F.when(v.isNotNull(), (lo + hi) / 2.0)
+    g = list(group_cols)
+    held = rows.where(F.col(value).isNotNull()).select(*g, value)
+    cuts = value_cuts(held, g, value, range_rows) if cuts is None else cuts
+    at = _placed(held, g, value, cuts, held)
+    start, end = F.col("_before"), F.col("_before") + F.col("_in")
+    position = {name: F.lit(float(q)) * (F.col("_n") - 1) for name, q in qs.items()}
+    places = {f"_{name}_{side}": fn(p) for name, p in position.items() for side, fn in (("a", F.floor), ("b", F.ceil))}
+    needed = at.where(reduce(or_, [(start <= p) & (p < end) for p in places.values()]))
+    order = Window.partitionBy(*g, "_range", "_spread").orderBy(value)
+    needed = needed.withColumn("_at", start + F.row_number().over(order) - 1)
+    alone = F.col("_range") % 2 == 1
+    found = needed.groupBy(*g).agg(F.first("_n").alias("_n"), *[
+        F.max(F.when(F.when(alone, (start <= p) & (p < end)).otherwise(F.col("_at") == p), F.col(value))).alias(c)
+        for c, p in places.items()])
+    out = []
+    for name, p in position.items():
+        a, b, t = F.col(f"_{name}_a"), F.col(f"_{name}_b"), p - F.floor(p)
+        out.append(F.when(a == b, a).otherwise(a * (1 - t) + b * t).alias(name))
+    return found.select(*g, *out)

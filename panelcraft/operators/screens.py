@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from panelcraft.functions.columns import finite, month_index
 from panelcraft.operators.longform import to_long
 from panelcraft.operators.quality import stats_long
-from panelcraft.operators.ranking import DEFAULT_SPLITS, average_rank, plan_splits, value_ladder, window_average_rank
+from panelcraft.operators.ranking import RANGE_ROWS, with_average_rank
 from panelcraft.session import ship_package
 
 MONTH = ["year", "month"]
@@ -176,41 +176,24 @@ def prune_redundant(corr: DataFrame, cols: list[str], thr: float = 0.9) -> DataF
 
 
 def rank_correlation(pairs: DataFrame, group_cols: list[str], x: str = "x", y: str = "y", min_obs: int = 10,
-                     splits: int = DEFAULT_SPLITS, name: str = "rank_ic") -> DataFrame:
+                     name: str = "rank_ic", range_rows: int = RANGE_ROWS) -> DataFrame:
     """Spearman correlation per group: Pearson of average ranks, both sides ranked on the group's
-    complete pairs. Defined with at least ``min_obs`` pairs and two distinct values per side.
-
-    splits == 0 ranks with windows partitioned by the group (each group in one task);
-    otherwise with the split ladder."""
-    p = pairs.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    if splits == 0:
-        g = list(group_cols)
-        ranked = p.select(
-            *g, window_average_rank(x, g).alias("_rx"), window_average_rank(y, g).alias("_ry"),
-            F.dense_rank().over(Window.partitionBy(*g).orderBy(F.col(x).asc_nulls_last())).alias("_dx"),
-            F.dense_rank().over(Window.partitionBy(*g).orderBy(F.col(y).asc_nulls_last())).alias("_dy"),
-        )
-        return _rank_corr_agg(ranked, g, min_obs, name, F.max("_dx"), F.max("_dy"))
-    lx = value_ladder(p, group_cols, x, splits=splits).select(*group_cols, x, average_rank().alias("_rx"),
-                                                                F.col("nd").alias("_ndx"))
-    ly = value_ladder(p, group_cols, y, splits=splits).select(*group_cols, y, average_rank().alias("_ry"),
-                                                                F.col("nd").alias("_ndy"))
-    ranked = p.join(lx, group_cols + [x]).join(ly, group_cols + [y])
-    return _rank_corr_agg(ranked, group_cols, min_obs, name, F.first("_ndx"), F.first("_ndy"))
-
-
-def _rank_corr_agg(ranked: DataFrame, group_cols: list[str], min_obs: int, name: str, ndx, ndy) -> DataFrame:
+    complete pairs. Defined with at least ``min_obs`` pairs and two distinct values per side."""
+    p = pairs.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*group_cols, x, y)
+    ranked = with_average_rank(p, group_cols, x, "_rx", range_rows=range_rows)
+    ranked = with_average_rank(ranked, group_cols, y, "_ry", source=p, range_rows=range_rows)
     # Twice an average rank is a whole number, so the co-moment sums are exact in
     # decimal arithmetic: a correlation that is zero is exactly zero, never +-1e-17.
     dec = "decimal(38,0)"
     ax = (F.col("_rx") * 2).cast("long").cast(dec)
     ay = (F.col("_ry") * 2).cast("long").cast(dec)
     agg = ranked.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n_obs"), ndx.alias("_ndx"), ndy.alias("_ndy"),
+        F.count(F.lit(1)).alias("n_obs"),
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("_varies"),
         F.sum(ax).alias("sx"), F.sum(ay).alias("sy"), F.sum(ax * ax).alias("sxx"),
         F.sum(ay * ay).alias("syy"), F.sum(ax * ay).alias("sxy"),
     )
-    ok = (F.col("n_obs") >= min_obs) & (F.col("_ndx") >= 2) & (F.col("_ndy") >= 2)
+    ok = (F.col("n_obs") >= min_obs) & F.col("_varies")
     n = F.col("n_obs").cast(dec)
     cov = (n * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
     vx = (n * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
@@ -220,12 +203,11 @@ def _rank_corr_agg(ranked: DataFrame, group_cols: list[str], min_obs: int, name:
 
 
 def monthly_rank_ic(panel: DataFrame, cols: list[str], target: str = "stock_ret", min_obs: int = 10,
-                    splits: int | None = None) -> DataFrame:
+                    range_rows: int = RANGE_ROWS) -> DataFrame:
     """Spearman IC per month and feature between each feature and the target on complete pairs."""
-    splits = plan_splits(panel, MONTH) if splits is None else splits
     rows = panel.select(*MONTH, finite(target).alias("y"), *cols)
     long = to_long(rows, cols, keep=MONTH + ["y"], value="x").where(F.col("y").isNotNull())
-    return rank_correlation(long, MONTH + ["feature"], "x", "y", min_obs, splits)
+    return rank_correlation(long, MONTH + ["feature"], "x", "y", min_obs, range_rows=range_rows)
 
 
 def ic_summary(ic: DataFrame) -> DataFrame:
@@ -249,27 +231,24 @@ def ic_screen(summary: DataFrame, min_stability: float = 0.6, limit: int = 60) -
 
 
 def ic_decay(panel: DataFrame, cols: list[str], horizons: int = 12, target: str = "stock_ret", key: str = "id",
-             min_obs: int = 10, splits: int | None = None) -> DataFrame:
+             min_obs: int = 10) -> DataFrame:
     """Mean monthly rank IC per feature against the target h-1 calendar months after the row's month."""
     from panelcraft.operators.align import unique_month_value
 
-    splits = plan_splits(panel, MONTH) if splits is None else splits
     tgt = unique_month_value(panel.withColumn(target, finite(target)), target, key).select(
         key, "_m", F.col(target).alias("y"))
     rows = panel.select(key, *MONTH, month_index("year", "month").alias("_m0"), *cols).withColumn(
         "horizon", F.explode(F.sequence(F.lit(1), F.lit(horizons))))
     rows = rows.withColumn("_m", F.col("_m0") + F.col("horizon") - 1).join(tgt, [key, "_m"])
     long = to_long(rows, cols, keep=["horizon", *MONTH, "y"], value="x").where(F.col("y").isNotNull())
-    ic = rank_correlation(long, ["horizon", *MONTH, "feature"], "x", "y", min_obs, splits)
+    ic = rank_correlation(long, ["horizon", *MONTH, "feature"], "x", "y", min_obs)
     return ic.groupBy("feature", "horizon").agg(
         F.avg("rank_ic").alias("mean_ic"), F.count(F.lit(1)).cast("int").alias("n_months")
     ).select("feature", F.col("horizon").cast("int"), "mean_ic", "n_months")
 
 
-def signal_autocorrelation(panel: DataFrame, cols: list[str], key: str = "id", min_obs: int = 10,
-                           splits: int | None = None) -> DataFrame:
+def signal_autocorrelation(panel: DataFrame, cols: list[str], key: str = "id", min_obs: int = 10) -> DataFrame:
     """Rank correlation per month and feature between each security's value and its previous-month value."""
-    splits = plan_splits(panel, MONTH) if splits is None else splits
     long = to_long(panel.select(key, *MONTH, *cols), cols, keep=[key, *MONTH])
     uniq = long.groupBy(key, month_index("year", "month").alias("_m"), "feature").agg(
         F.count_distinct("value").alias("_nv"), F.max("value").alias("value")
@@ -278,4 +257,4 @@ def signal_autocorrelation(panel: DataFrame, cols: list[str], key: str = "id", m
     pairs = uniq.withColumnRenamed("value", "x").join(prev, [key, "_m", "feature"])
     pairs = pairs.select((F.floor(F.col("_m") / 12)).cast("int").alias("year"),
                          (F.col("_m") % 12 + 1).cast("int").alias("month"), "feature", "x", "y")
-    return rank_correlation(pairs, [*MONTH, "feature"], "x", "y", min_obs, splits, name="rank_autocorr")
+    return rank_correlation(pairs, [*MONTH, "feature"], "x", "y", min_obs, "rank_autocorr")

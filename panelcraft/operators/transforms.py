@@ -1,8 +1,7 @@
 """Cross-sectional transforms of characteristics, month by month.
 
-Statistics are computed once on the long layout grouped by (month, feature)
-with the exact ladder primitive, widened to one row per month, and joined back
-to the wide panel. The month table has one row per calendar month, a size fixed
+Statistics are computed once on the long layout grouped by (month, feature),
+widened to one row per month, and joined back to the wide panel. The month table has one row per calendar month, a size fixed
 by the calendar rather than by the data, so it is broadcast.
 """
 
@@ -13,17 +12,15 @@ from pyspark.sql import functions as F
 
 from panelcraft.functions.columns import finite
 from panelcraft.operators.longform import ROW_ID, to_long, to_wide, with_row_id
-from pyspark.sql import Window
-
 from panelcraft.operators.ranking import (
-    DEFAULT_SPLITS,
-    average_rank,
-    ladder_median,
-    ladder_quantiles,
-    plan_splits,
-    value_ladder,
-    window_average_rank,
+    RANGE_ROWS,
+    attach,
+    group_quantiles,
+    value_cuts,
+    with_average_rank,
+    with_dense_rank,
 )
+from panelcraft.sources.tables import cut_lineage
 
 MONTH = ["year", "month"]
 
@@ -46,48 +43,20 @@ def clamp(x, lo, hi):
     return F.when(x < lo, lo).when(x > hi, hi).otherwise(x)
 
 
-def monthly_quantiles(panel: DataFrame, cols: list[str], qs: dict[str, float],
-                      splits: int = DEFAULT_SPLITS) -> DataFrame:
-    """Exact interpolated quantiles per (month, feature) of the finite values."""
-    long = to_long(panel, cols, keep=MONTH)
-    return ladder_quantiles(value_ladder(long, MONTH + ["feature"], splits=splits), MONTH + ["feature"], qs)
-
-
-def _splits(panel: DataFrame, splits: int | None) -> int:
-    return plan_splits(panel, MONTH) if splits is None else splits
-
-
-def month_bounds(panel: DataFrame, cols: list[str], lo: float, hi: float, splits: int) -> DataFrame:
-    """One row per month with exact ``lo__c`` and ``hi__c`` quantiles of every column.
-
-    splits == 0: Spark's exact ``percentile`` per month (the month's values sit in one
-    task); otherwise the split ladder on the long layout.
-    """
-    if splits == 0:
-        aggs = [F.percentile(finite(c), [lo, hi]).alias(f"_q__{c}") for c in cols]
-        q = panel.groupBy(*MONTH).agg(*aggs)
-        return q.select(*MONTH, *[F.col(f"_q__{c}")[k].alias(f"{n}__{c}") for c in cols for k, n in ((0, "lo"), (1, "hi"))])
-    return widen_month_stats(monthly_quantiles(panel, cols, {"lo": lo, "hi": hi}, splits), cols, ["lo", "hi"])
-
-
-def month_medians(panel: DataFrame, cols: list[str], splits: int) -> DataFrame:
-    """One row per month with the exact median ``median__c`` of every column."""
-    if splits == 0:
-        return panel.groupBy(*MONTH).agg(*[F.median(finite(c)).alias(f"median__{c}") for c in cols])
+def month_quantiles(panel: DataFrame, cols: list[str], qs: dict[str, float],
+                    range_rows: int = RANGE_ROWS) -> DataFrame:
+    """One row per month with the exact quantile ``<name>__<column>`` of every column's finite values."""
     long = to_long(panel, cols, keep=MONTH)
-    med = ladder_median(value_ladder(long, MONTH + ["feature"], splits=splits), MONTH + ["feature"])
-    return widen_month_stats(med, cols, ["median"])
+    return widen_month_stats(group_quantiles(long, MONTH + ["feature"], qs, range_rows=range_rows), cols, list(qs))
 
 
 def winsorize(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99,
-              splits: int | None = None) -> DataFrame:
+              range_rows: int = RANGE_ROWS) -> DataFrame:
     """Clamp each column to its monthly lo and hi quantiles (exact, linear interpolation).
 
     Non-finite values become null; a month with no values leaves the column null.
-    ``splits``: None decides from the largest month, 0 forces one task per month,
-    >= 1 forces the split ladder.
     """
-    bounds = month_bounds(panel, cols, lo, hi, _splits(panel, splits))
+    bounds = month_quantiles(panel, cols, {"lo": lo, "hi": hi}, range_rows)
     joined = _join_month_stats(panel, bounds)
     return joined.withColumns({
         c: clamp(finite(c), F.col(f"lo__{c}"), F.col(f"hi__{c}")) for c in cols
@@ -95,12 +64,12 @@ def winsorize(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0
 
 
 def zscore(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99,
-           splits: int | None = None) -> DataFrame:
+           range_rows: int = RANGE_ROWS) -> DataFrame:
     """Winsorize, then standardize by the month's clipped mean and population sd.
 
     A month whose clipped sd is zero or undefined gives null for the column.
     """
-    clipped = winsorize(panel, cols, lo, hi, splits)
+    clipped = winsorize(panel, cols, lo, hi, range_rows)
     moments = clipped.groupBy(*MONTH).agg(
         *[F.avg(c).alias(f"mu__{c}") for c in cols],
         *[F.stddev_pop(c).alias(f"sd__{c}") for c in cols],
@@ -111,83 +80,44 @@ def zscore(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99
     }).drop(*[f"{s}__{c}" for c in cols for s in ("mu", "sd")])
 
 
-def impute_median(panel: DataFrame, cols: list[str], splits: int | None = None) -> DataFrame:
+def impute_median(panel: DataFrame, cols: list[str], range_rows: int = RANGE_ROWS) -> DataFrame:
     """Fill missing values with the month's median of the finite values."""
-    joined = _join_month_stats(panel, month_medians(panel, cols, _splits(panel, splits)))
+    joined = _join_month_stats(panel, month_quantiles(panel, cols, {"median": 0.5}, range_rows))
     return joined.withColumns({
         c: F.coalesce(finite(c), F.col(f"median__{c}")) for c in cols
     }).drop(*[f"median__{c}" for c in cols])
 
 
 def average_rank_wide(panel: DataFrame, cols: list[str], keep: list[str],
-                      splits: int | None = None) -> DataFrame:
+                      range_rows: int = RANGE_ROWS) -> DataFrame:
     """Each column replaced by its monthly average rank (ties share the mean rank, nulls stay null)."""
-    splits = _splits(panel, splits)
     rows = with_row_id(panel.select(*keep, *cols))
     row_cols = [ROW_ID] + keep
     long = to_long(rows, cols, keep=row_cols)
-    g = MONTH + ["feature"]
-    if splits == 0:
-        # One window partitioned by (month, feature) ranks every feature in one shuffle.
-        ranked = long.select(*row_cols, "feature", window_average_rank("value", g).alias("value"))
-        return to_wide(ranked, row_cols, cols, base=rows).drop(ROW_ID)
-    lad = value_ladder(long, g, splits=splits).select(*g, "value", average_rank().alias("_r"))
-    ranked = long.join(lad, g + ["value"]).select(*row_cols, "feature", F.col("_r").alias("value"))
-    return to_wide(ranked, row_cols, cols, base=rows).drop(ROW_ID)
+    ranked = with_average_rank(long, MONTH + ["feature"], "value", "_r", range_rows=range_rows)
+    return to_wide(ranked.drop("value"), row_cols, cols, base=rows, value="_r").drop(ROW_ID)
 
 
 def rank_scale_wide(panel: DataFrame, cols: list[str], keep: list[str],
-                    splits: int | None = None) -> DataFrame:
+                    range_rows: int = RANGE_ROWS) -> DataFrame:
     """Median-fill each column within its month, then map its dense rank r (from 0) to 2r/max(r) - 1.
 
     The fill value joins the month's distinct values, so it can shift dense ranks.
     A month where max(r) is 0, or with no values, gives 0.
     """
-    splits = _splits(panel, splits)
-    if splits == 0:
-        rows = with_row_id(panel.select(*keep, *cols))
-        row_cols = [ROW_ID] + keep
-        g = MONTH + ["feature"]
-        long = to_long(rows, cols, keep=row_cols, drop_nulls=False)
-        # (month, feature) medians: a table bounded by the calendar and the feature count.
-        med = long.groupBy(*g).agg(F.median("value").alias("_med"))
-        filled = long.join(F.broadcast(med), g).withColumn("value", F.coalesce("value", "_med"))
-        order = Window.partitionBy(*g).orderBy(F.col("value").asc_nulls_first())
-        r = filled.withColumn("_r", F.dense_rank().over(order) - 1)
-        top = F.max("_r").over(Window.partitionBy(*g))
-        scaled = r.select(*row_cols, "feature", F.when(top > 0, 2.0 * F.col("_r") / top - 1.0)
-                          .otherwise(F.lit(0.0)).alias("value"))
-        return to_wide(scaled, row_cols, cols).select(*keep, *cols)
     rows = with_row_id(panel.select(*keep, *cols))
     row_cols = [ROW_ID] + keep
     g = MONTH + ["feature"]
     long = to_long(rows, cols, keep=row_cols, drop_nulls=False)
-    sizes = rows.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("_rows"))
-    present = long.where(F.col("value").isNotNull())
-    lad = value_ladder(present, g, splits=splits)
-    med = ladder_median(lad, g, name="_med").drop("n")
-    lad = lad.join(med, g)
-    grp = lad.groupBy(*g).agg(
-        F.first("n").alias("n"), F.first("nd").alias("nd"), F.first("_med").alias("_med"),
-        F.count(F.when(F.col("value") < F.col("_med"), 1)).alias("_below_med"),
-        F.max(F.col("value") == F.col("_med")).alias("_med_exists"),
-    ).join(sizes, MONTH)
-    grp = grp.withColumn("_new", (F.col("_rows") > F.col("n")) & ~F.col("_med_exists"))
-    grp = grp.withColumn("_maxr", F.col("nd") - 1 + F.col("_new").cast("int"))
-
-    def scaled(r):
-        return F.when(F.col("_maxr") > 0, 2.0 * r / F.col("_maxr") - 1.0).otherwise(F.lit(0.0))
-
-    per_value = lad.join(grp.select(*g, "_new", "_maxr"), g).select(
-        *g, "value",
-        scaled(F.col("dbelow") + F.when(F.col("_new") & (F.col("_med") < F.col("value")), 1).otherwise(0)).alias("_s"),
-    )
-    fill = grp.select(*g, scaled(F.col("_below_med")).alias("_s"))
-    known = present.join(per_value, g + ["value"]).select(*row_cols, "feature", F.col("_s").alias("value"))
-    filled = long.where(F.col("value").isNull()).join(fill, g, "left").select(
-        *row_cols, "feature", F.col("_s").alias("value"))
-    wide = to_wide(known.unionByName(filled), row_cols, cols)
-    return wide.select(*keep, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols])
+    cuts = value_cuts(long, g, range_rows=range_rows)
+    # Filled rows all hold the median, so it gets a value range of its own.
+    middle = F.when(F.col("_med").isNotNull(), F.array("_med")).otherwise(F.array().cast("array<double>"))
+    cuts = cut_lineage(attach(cuts, group_quantiles(long, g, {"_med": 0.5}, cuts=cuts), g).withColumns({
+        "_cuts": F.array_union("_cuts", middle), "_hot": F.array_union("_hot", middle)}), "median-cuts")
+    filled = attach(long, cuts.select(*g, "_med"), g).withColumn("value", F.coalesce("value", "_med")).drop("_med")
+    ranked = with_dense_rank(filled, g, "value", "_r", "_top", cuts)
+    scaled = F.when(F.col("_top") > 0, 2.0 * F.col("_r") / F.col("_top") - 1.0).otherwise(F.lit(0.0))
+    return to_wide(ranked.withColumn("value", scaled), row_cols, cols).select(*keep, *cols)
 
 
 def standardize_on_train(rows: DataFrame, cols: list[str], train: DataFrame) -> DataFrame:

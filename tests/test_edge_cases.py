@@ -10,7 +10,6 @@ from panelcraft.operators import portfolio as P
 from panelcraft.operators import screens as S
 from panelcraft.operators import transforms as X
 from panelcraft.operators.align import forward_return, shift_join
-from panelcraft.operators.ranking import average_rank, value_ladder
 
 
 def _month(spark, values, col="x", extra=None):
@@ -27,10 +26,10 @@ def approx(a, b, tol=1e-6):
                for x, y in zip(a, b)) and len(a) == len(b)
 
 
-@pytest.mark.parametrize("splits", [1, 3])
-def test_winsorize_interpolates_quantiles(spark, splits):
+@pytest.mark.parametrize("range_rows", [2, 1_000_000])
+def test_winsorize_interpolates_quantiles(spark, range_rows):
     df = _month(spark, [1, 2, 3, 4, 100, None])
-    out = X.winsorize(df, ["x"], splits=splits)
+    out = X.winsorize(df, ["x"], range_rows=range_rows)
     assert approx(_col(out), [1.04, 2, 3, 4, 96.16, None])
 
 
@@ -155,18 +154,10 @@ def test_turnover_counts_no_overlap_as_full(spark):
     assert t[0].leg == "long" and t[0].turnover == pytest.approx(0.75) and t[0].n_months == 2
 
 
-def test_ladder_splits_do_not_change_ranks(spark):
-    vals = [float(v % 17) for v in range(200)] + [None] * 5
-    df = spark.createDataFrame([(1, v) for v in vals], "g int, value double")
-    a = value_ladder(df, ["g"], splits=1).select("value", average_rank().alias("r")).orderBy("value").collect()
-    b = value_ladder(df, ["g"], splits=7).select("value", average_rank().alias("r")).orderBy("value").collect()
-    assert a == b
-
-
 def test_constant_series_give_null_not_errors(spark):
     df = spark.createDataFrame([(2020, m, 0.01) for m in range(1, 7)], "year int, month int, port_11 double")
     assert P.sharpe(df, "port_11").collect()[0].sharpe is None
     pairs = spark.createDataFrame([(2020, 1, "f", 1.0, float(i)) for i in range(12)],
                                   "year int, month int, feature string, x double, y double")
-    assert S.rank_correlation(pairs, ["year", "month", "feature"], splits=0).count() == 0
-    assert S.rank_correlation(pairs, ["year", "month", "feature"], splits=2).count() == 0
+    assert S.rank_correlation(pairs, ["year", "month", "feature"]).count() == 0
+    assert S.rank_correlation(pairs, ["year", "month", "feature"], range_rows=2).count() == 0

@@ -1,5 +1,4 @@
-"""The split-ladder plans (for months too large for one task) give the same answers as the
-one-task window plans."""
+"""Cutting months into many value ranges changes no result."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +6,7 @@ from pyspark.sql import functions as F
 from panelcraft.operators import deciles as D
 from panelcraft.operators import screens as S
 from panelcraft.operators import transforms as X
+from panelcraft.operators.ranking import group_quantiles, with_average_rank
 from panelcraft.sources.tables import read_panel
 from panelcraft.spec import DEFAULT_SPEC
 from tests.oracle import assert_same
@@ -20,34 +20,47 @@ def panel(spark, roots):
 
 
 def _both(fn):
-    return fn(0), fn(3)
+    return fn(1_000_000), fn(3)
 
 
 @pytest.mark.parametrize("name", ["winsorize", "zscore", "impute_median"])
 def test_month_statistics(panel, name):
     op = getattr(X, name)
-    fast, ladder = _both(lambda s: op(panel.select("id", "year", "month", *FEATS), FEATS, splits=s))
-    assert_same(ladder, fast.toPandas())
+    whole, split = _both(lambda s: op(panel.select("id", "year", "month", *FEATS), FEATS, range_rows=s))
+    assert_same(split, whole.toPandas())
 
 
 @pytest.mark.parametrize("name", ["rank_scale_wide", "average_rank_wide"])
 def test_rank_transforms(panel, name):
     op = getattr(X, name)
     rows = panel.where(F.col("stock_ret").isNotNull())
-    fast, ladder = _both(lambda s: op(rows, FEATS, keep=["id", "year", "month"], splits=s))
-    assert_same(ladder, fast.toPandas())
+    whole, split = _both(lambda s: op(rows, FEATS, keep=["id", "year", "month"], range_rows=s))
+    assert_same(split, whole.toPandas())
 
 
 def test_rank_ic(panel):
     feats = DEFAULT_SPEC.characteristics(panel)
-    fast, ladder = _both(lambda s: S.monthly_rank_ic(panel, feats, splits=s))
-    assert_same(ladder, fast.toPandas())
+    whole, split = _both(lambda s: S.monthly_rank_ic(panel, feats, range_rows=s))
+    assert_same(split, whole.toPandas())
+
+
+def test_one_value_and_one_month_hold_most_rows(spark):
+    rows = spark.range(3000).selectExpr(
+        "if(id % 10 = 0, 2, 1) AS year", "1 AS month", "id",
+        "CASE WHEN id % 3 = 0 THEN null WHEN id % 3 = 1 THEN 5.0D ELSE cast(id % 97 AS double) END AS value")
+    got = with_average_rank(rows, ["year", "month"], range_rows=50).toPandas()
+    want = got.groupby("year")["value"].rank()
+    assert len(got) == 3000 and got["rank"].isna().equals(got["value"].isna())
+    assert (got["rank"].dropna() == want.dropna()).all()
+    med = group_quantiles(rows, ["year"], {"q": 0.5, "p": 0.9}, range_rows=50).toPandas().set_index("year")
+    for year, values in got.groupby("year")["value"]:
+        assert med.q[year] == values.median() and med.p[year] == pytest.approx(values.quantile(0.9))
 
 
 def test_deciles(panel):
     rows = D.scored_rows(panel, "be_me", keep=["id", "year", "month"])
-    fast, ladder = _both(lambda s: D.assign_buckets(rows, ["year", "month"], splits=s))
-    assert_same(ladder.select("id", "year", "month", "score", "bucket"), fast.select(
+    whole, split = _both(lambda s: D.assign_buckets(rows, ["year", "month"], range_rows=s))
+    assert_same(split.select("id", "year", "month", "score", "bucket"), whole.select(
         "id", "year", "month", "score", "bucket").toPandas())
-    f2, l2 = _both(lambda s: D.bucket_returns(rows, ["year", "month"], splits=s).select("year", "month", "bucket", "ret"))
+    f2, l2 = _both(lambda s: D.bucket_returns(rows, ["year", "month"], range_rows=s).select("year", "month", "bucket", "ret"))
     assert_same(l2, f2.toPandas())
