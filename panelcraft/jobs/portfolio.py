@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.functions.columns import finite
 from panelcraft.operators import deciles as D
 from panelcraft.operators import portfolio as P
 from panelcraft.operators.longform import to_long
@@ -54,6 +55,15 @@ def capm_newey_west(spark: SparkSession, root: str, score: str = "be_me", lags:
     return P.capm_newey_west(_spread_with_market(spark, root, score), "port_11", "mkt_rf", lags)
 
 
+def rolling_market_beta(spark: SparkSession, root: str, months: int = 60) -> DataFrame:
+    """Trailing market beta and residual volatility of every security, month by month. A month whose
+    rows disagree about a security's return counts as missing."""
+    ret = finite("stock_ret")
+    returns = read_panel(spark, root).groupBy("id", "year", "month").agg(
+        F.when(F.min(ret) == F.max(ret), F.max(ret)).alias("ret"))
+    return P.rolling_beta(returns, read_market(spark, root), months)
+
+
 def drawdown_series(spark: SparkSession, root: str, score: str = "be_me") -> DataFrame:
     """Cumulative log return, running peak and drawdown of the spread over market-joined months."""
     return P.drawdown_series(_spread_with_market(spark, root, score), "port_11")
@@ -257,3 +267,26 @@ SELECT feature, CAST(count(*) AS INTEGER) AS n_months, avg(ls) AS mean_ls,
        CASE WHEN stddev_samp(ls) > 0 THEN avg(ls) / stddev_samp(ls) * sqrt(12) END AS sharpe
 FROM q GROUP BY feature
 """
+
+ROLLING_MARKET_BETA_SQL = """
+WITH p AS (
+  SELECT id, coalesce(year, ret_eom // 10000) AS year, coalesce(month, ret_eom // 100 % 100) AS month,
+         CASE WHEN isfinite(stock_ret) THEN stock_ret END AS r
+  FROM ret_sample
+),
+s AS (SELECT id, year, month, CASE WHEN count(DISTINCT r) = 1 THEN max(r) END AS r FROM p GROUP BY ALL),
+o AS (
+  SELECT s.id, s.year, s.month, s.year * 12 + s.month AS m, s.r - k.rf AS y, k.mkt_rf AS x
+  FROM s JOIN mkt_ind k ON k.year = s.year AND k.month = s.month
+  WHERE s.r IS NOT NULL AND isfinite(k.mkt_rf)
+),
+w AS (
+  SELECT s.id, s.year, s.month, count(*) AS n, regr_slope(o.y, o.x) AS beta, regr_intercept(o.y, o.x) AS a,
+         sum(o.y) AS sy, sum(o.y * o.y) AS syy, sum(o.x * o.y) AS sxy, count(DISTINCT o.x) AS nx
+  FROM s JOIN o ON o.id = s.id AND o.m BETWEEN s.year * 12 + s.month - 59 AND s.year * 12 + s.month
+  GROUP BY ALL
+)
+SELECT id, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, CAST(n AS INTEGER) AS n_obs, beta,
+       sqrt(greatest(syy - a * sy - beta * sxy, 0) / (n - 2)) AS resid_vol
+FROM w WHERE n >= 36 AND nx >= 2
+"""

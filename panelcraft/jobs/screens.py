@@ -60,6 +60,12 @@ def ic_decay(spark: SparkSession, root: str, horizons: int = 12) -> DataFrame:
     return S.ic_decay(panel, DEFAULT_SPEC.characteristics(panel), horizons)
 
 
+def ic_decay_by_country(spark: SparkSession, root: str, horizons: int = 12) -> DataFrame:
+    """``ic_decay`` within each exchange country, since a few countries dominate the cross-section."""
+    panel = read_panel(spark, root)
+    return S.ic_decay(panel, DEFAULT_SPEC.characteristics(panel), horizons, by=("excntry",))
+
+
 def signal_autocorrelation(spark: SparkSession, root: str) -> DataFrame:
     """Month-to-month rank persistence of each feature across securities."""
     panel = read_panel(spark, root)
@@ -157,21 +163,27 @@ l AS (SELECT a.m // 12 AS year, a.m % 12 + 1 AS month, a.feature, a.v AS v, b.v
 SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, feature, rank_ic AS rank_autocorr, n_obs FROM ic
 """
 
-IC_DECAY_SQL = f"""
+
+def _ic_decay_sql(by: str = "") -> str:
+    return f"""
 WITH t AS (SELECT id, year * 12 + month - 1 AS m, count(DISTINCT CASE WHEN isfinite(stock_ret) THEN stock_ret END) AS nv,
                   max(CASE WHEN isfinite(stock_ret) THEN stock_ret END) AS r FROM {_P} GROUP BY ALL),
-u AS {_long(_P, "id, year, month")},
+u AS {_long(_P, by + "id, year, month")},
 h AS (SELECT * FROM range(1, 13) t(horizon)),
 l AS (
-  SELECT h.horizon, u.year, u.month, u.feature, u.v, CASE WHEN t.nv = 1 THEN t.r END AS y
+  SELECT u.* EXCLUDE (id, year, month, feature, v), h.horizon, u.year, u.month, u.feature, u.v, CASE WHEN t.nv = 1 THEN t.r END AS y
   FROM u CROSS JOIN h JOIN t ON t.id = u.id AND t.m = u.year * 12 + u.month - 1 + h.horizon - 1
 ),
-{_IC_SQL.format(g="horizon, year, month, feature")}
-SELECT feature, CAST(horizon AS INTEGER) AS horizon, avg(rank_ic) AS mean_ic, CAST(count(*) AS INTEGER) AS n_months
-FROM ic GROUP BY feature, horizon
+{_IC_SQL.format(g=by + "horizon, year, month, feature")}
+SELECT {by}feature, CAST(horizon AS INTEGER) AS horizon, avg(rank_ic) AS mean_ic, CAST(count(*) AS INTEGER) AS n_months
+FROM ic GROUP BY {by}feature, horizon
 """
 
 
+IC_DECAY_SQL = _ic_decay_sql()
+IC_DECAY_BY_COUNTRY_SQL = _ic_decay_sql("excntry, ")
+
+
 def screen_factors(spark: SparkSession, root: str, start: int = SELECTION_START, end: int = SELECTION_END) -> DataFrame:
     """Variation, redundancy and rank-IC screens on the z-scored selection window: one row per
     characteristic with the screens it passed and its IC summary."""

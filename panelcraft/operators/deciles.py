@@ -41,7 +41,11 @@ def assign_buckets(rows: DataFrame, group_cols: list[str], score: str = "score",
 def bucket_returns(rows: DataFrame, group_cols: list[str], score: str = "score", target: str = "stock_ret",
                    buckets: int = 10, sizes: DataFrame | None = None, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Equal-weight mean target and number of rows per group and bucket."""
-    assigned = assign_buckets(rows, group_cols, score, buckets, sizes, range_rows)
+    return bucket_means(assign_buckets(rows, group_cols, score, buckets, sizes, range_rows), group_cols, target)
+
+
+def bucket_means(assigned: DataFrame, group_cols: list[str], target: str = "stock_ret") -> DataFrame:
+    """Mean target and number of rows per group and bucket of rows that have their bucket."""
     return assigned.where(F.col("bucket").isNotNull()).groupBy(*group_cols, "bucket").agg(
         F.avg(target).alias("ret"), F.count(F.lit(1)).alias("n_names"))
 

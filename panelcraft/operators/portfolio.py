@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcraft.functions.columns import month_index
+from panelcraft.functions.columns import finite, month_index
 
 SQRT12 = math.sqrt(12.0)
 _SERIES = "_series"
@@ -109,6 +109,29 @@ def capm_newey_west(df: DataFrame, ret: str = "port_11", factor: str = "mkt_rf",
     return out
 
 
+def rolling_beta(returns: DataFrame, market: DataFrame, months: int = 60, min_obs: int = 36, key: str = "id") -> DataFrame:
+    """Market beta and residual volatility of every security over the calendar months up to each month.
+
+    ``returns`` has one row per security and month, with ``ret`` null where the return is missing.
+    The excess return is regressed on ``mkt_rf`` with an intercept over the window's usable
+    months; windows with fewer than ``min_obs`` of them, or with one market value only, give no row.
+    """
+    usable = market.select("year", "month", "rf", finite("mkt_rf").alias("_x")).where("_x IS NOT NULL")
+    # One row per calendar month.
+    rows = returns.join(F.broadcast(usable), ["year", "month"], "left").withColumn("_y", F.col("ret") - F.col("rf"))
+    rows = rows.withColumn("_x", F.when(F.col("_y").isNotNull(), F.col("_x")))
+    # A security has one row per month of its life, so its window partition stays small.
+    span = Window.partitionBy(key).orderBy(month_index("year", "month")).rangeBetween(1 - months, 0)
+    fitted = rows.select(
+        key, "year", "month", F.count("_x").over(span).cast("int").alias("n_obs"),
+        F.regr_slope("_y", "_x").over(span).alias("beta"),
+        F.regr_syy("_y", "_x").over(span).alias("_syy"), F.regr_sxy("_y", "_x").over(span).alias("_sxy"),
+        (F.min("_x").over(span) < F.max("_x").over(span)).alias("_varies"))
+    ssr = F.greatest(F.col("_syy") - F.col("beta") * F.col("_sxy"), F.lit(0.0))
+    return fitted.where((F.col("n_obs") >= min_obs) & F.col("_varies")).select(
+        key, "year", "month", "n_obs", "beta", F.sqrt(ssr / (F.col("n_obs") - 2)).alias("resid_vol"))
+
+
 def drawdown_series(df: DataFrame, ret: str = "port_11", by: list[str] | None = None,
                     anchor_zero: bool = False) -> DataFrame:
     """Cumulative log return, running peak and drawdown (log units) per month.

@@ -231,20 +231,23 @@ def ic_screen(summary: DataFrame, min_stability: float = 0.6, limit: int = 60) -
 
 
 def ic_decay(panel: DataFrame, cols: list[str], horizons: int = 12, target: str = "stock_ret", key: str = "id",
-             min_obs: int = 10) -> DataFrame:
-    """Mean monthly rank IC per feature against the target h-1 calendar months after the row's month."""
+             min_obs: int = 10, by: tuple[str, ...] = ()) -> DataFrame:
+    """Mean monthly rank IC per feature against the target h-1 calendar months after the row's month.
+
+    ``by`` adds grouping columns of the row (its country...); the target follows the security.
+    """
     from panelcraft.operators.align import unique_month_value
 
     tgt = unique_month_value(panel.withColumn(target, finite(target)), target, key).select(
         key, "_m", F.col(target).alias("y"))
-    rows = panel.select(key, *MONTH, month_index("year", "month").alias("_m0"), *cols).withColumn(
+    rows = panel.select(key, *by, *MONTH, month_index("year", "month").alias("_m0"), *cols).withColumn(
         "horizon", F.explode(F.sequence(F.lit(1), F.lit(horizons))))
     rows = rows.withColumn("_m", F.col("_m0") + F.col("horizon") - 1).join(tgt, [key, "_m"])
-    long = to_long(rows, cols, keep=["horizon", *MONTH, "y"], value="x").where(F.col("y").isNotNull())
-    ic = rank_correlation(long, ["horizon", *MONTH, "feature"], "x", "y", min_obs)
-    return ic.groupBy("feature", "horizon").agg(
+    long = to_long(rows, cols, keep=[*by, "horizon", *MONTH, "y"], value="x").where(F.col("y").isNotNull())
+    ic = rank_correlation(long, [*by, "horizon", *MONTH, "feature"], "x", "y", min_obs)
+    return ic.groupBy(*by, "feature", "horizon").agg(
         F.avg("rank_ic").alias("mean_ic"), F.count(F.lit(1)).cast("int").alias("n_months")
-    ).select("feature", F.col("horizon").cast("int"), "mean_ic", "n_months")
+    ).select(*by, "feature", F.col("horizon").cast("int"), "mean_ic", "n_months")
 
 
 def signal_autocorrelation(panel: DataFrame, cols: list[str], key: str = "id", min_obs: int = 10) -> DataFrame:

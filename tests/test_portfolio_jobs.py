@@ -9,6 +9,7 @@ CASES = [
     ("decile_holdings", J.DECILE_HOLDINGS_SQL, None),
     ("portfolio_sharpe", J.PORTFOLIO_SHARPE_SQL, ["portfolio"]),
     ("capm_newey_west", J.CAPM_NEWEY_WEST_SQL, None),
+    ("rolling_market_beta", J.ROLLING_MARKET_BETA_SQL, ["id", "year", "month"]),
     ("drawdown_series", J.DRAWDOWN_SERIES_SQL, ["year", "month"]),
     ("drawdown_stats", J.DRAWDOWN_STATS_SQL, None),
     ("holdings_retention", J.HOLDINGS_RETENTION_SQL, ["leg", "year", "month"]),

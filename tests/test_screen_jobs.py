@@ -14,6 +14,10 @@ CASES = [
 ]
 
 
+def test_country_decay_matches_sql(spark, roots):
+    assert_same(J.ic_decay_by_country(spark, roots["odd"]), duck(roots["odd"], J.IC_DECAY_BY_COUNTRY_SQL))
+
+
 @pytest.mark.parametrize("data", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, roots, data, name, sql):
