@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from panelcraft.functions.columns import finite, month_index
 from panelcraft.operators.longform import to_long
 from panelcraft.operators.quality import stats_long
-from panelcraft.operators.ranking import RANGE_ROWS, with_average_rank
+from panelcraft.operators.ranking import RANGE_ROWS, attach, with_average_rank
 from panelcraft.session import ship_package
 
 MONTH = ["year", "month"]
@@ -240,7 +240,10 @@ def ic_decay(panel: DataFrame, cols: list[str], horizons: int = 12, target: str
 
     tgt = unique_month_value(panel.withColumn(target, finite(target)), target, key).select(
         key, "_m", F.col(target).alias("y"))
-    rows = panel.select(key, *by, *MONTH, month_index("year", "month").alias("_m0"), *cols).withColumn(
+    # A cross-section below min_obs rows has no IC at any horizon, so it is not copied and ranked.
+    sizes = panel.groupBy(*by, *MONTH).agg(F.count(F.lit(1)).alias("_size"))
+    rows = attach(panel, sizes, [*by, *MONTH]).where(F.col("_size") >= min_obs)
+    rows = rows.select(key, *by, *MONTH, month_index("year", "month").alias("_m0"), *cols).withColumn(
         "horizon", F.explode(F.sequence(F.lit(1), F.lit(horizons))))
     rows = rows.withColumn("_m", F.col("_m0") + F.col("horizon") - 1).join(tgt, [key, "_m"])
     long = to_long(rows, cols, keep=[*by, "horizon", *MONTH, "y"], value="x").where(F.col("y").isNotNull())
