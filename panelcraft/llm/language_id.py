@@ -4,7 +4,7 @@ One interpolated Kneser-Ney model per language is trained on a bounded sample of
 documents. The models share sorted arrays of character n-gram hashes with one column of log
 probabilities per language, so a single search serves all languages. A text goes to the
 language with the lowest cross-entropy per character; a text that fits even that language
-far worse than held-out documents do is rejected.
+more like shuffled letters than like held-out documents is rejected.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ class LanguageModels:
         least = entropy[np.arange(len(best)), best]
         # Characters of one text depend on each other: evidence beyond some thirty no longer counts in full.
         odds = np.exp((least[:, None] - entropy) * np.minimum(n, 30)[:, None])
-        return best, 1 / odds.sum(axis=1), least > self.limit[best] + 4 * self.spread[best] / np.sqrt(n)
+        return best, 1 / odds.sum(axis=1), least > self.limit[best] + self.spread[best] / np.sqrt(n)
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,8 +178,9 @@ def _distinct_grams(fit: list[tuple[str, int]], n_languages: int) -> tuple[dict,
 def _calibrate(models: LanguageModels, held: list[tuple[str, int]]) -> None:
     """Set the rejection limit from held-out texts and the same texts with their letters shuffled.
 
-    A text is rejected when it fits its best language clearly worse than letters in random
-    order do. A language without held-out texts takes the average of the others.
+    The limit lies halfway between the two, so letters in random order are rejected, as are
+    languages that share only the alphabet. A language without held-out texts takes the
+    average of the others.
     """
     rng = np.random.default_rng(7)
     languages = np.array([k for _, k in held])
@@ -190,7 +191,8 @@ def _calibrate(models: LanguageModels, held: list[tuple[str, int]]) -> None:
     for k in set(languages.tolist()):
         own = languages == k
         good, bad = np.average(real[own, k], weights=n[own]), np.average(mixed[own, k], weights=n[own])
-        limit[k], spread[k] = good + 1.25 * max(bad - good, 0.5), max(1.0, bad - good)
+        spread[k] = max(1.0, bad - good)
+        limit[k] = good + spread[k] / 2
     models.limit = np.where(np.isnan(limit), np.nanmean(limit), limit)
     models.spread = np.where(np.isnan(spread), np.nanmean(spread), spread)
 

@@ -107,6 +107,26 @@ def test_noise_is_rejected():
     assert models.predict([texts[0], noise])[2].tolist() == [False, True]
 
 
+def test_shuffled_letters_and_other_languages_are_rejected():
+    # All sentences are made up for the test.
+    rng = random.Random(4)
+    parts = {"en": (["the old farmer", "my younger sister", "the captain", "a friend of ours"],
+                    ["walked slowly to", "was waiting behind", "had never seen", "often talked about"],
+                    ["the stone bridge", "the village school", "the morning market", "that empty house"]),
+             "de": (["der alte Bauer", "meine jüngere Schwester", "der Kapitän", "ein Freund von uns"],
+                    ["ging langsam an", "wartete lange hinter", "sprach oft von", "stand gestern vor"],
+                    ["der steinernen Brücke", "der kleinen Schule", "dem leeren Haus", "dem Markt im Dorf"])}
+    made = lambda lang: ". ".join(" ".join(map(rng.choice, parts[lang])) for _ in range(8))
+    labels = ["en", "de"] * 60
+    models = language_id.train([made(lang) for lang in labels], labels)
+    held_out = [made(lang) for lang in labels]
+    shuffled = ["".join(rng.sample(text, len(text))) for text in held_out]
+    finnish = ("Seuraavana aamuna vanha kalastaja käveli satamaan verkko olkapäällään, kun kirkonkellot soivat "
+               "ja lapset juoksivat pitkin yöllisen sateen kastelemaa katua.")
+    assert not models.predict(held_out)[2].any()
+    assert models.predict([*shuffled, finnish])[2].all()
+
+
 def all_cuts(word):
     if not word:
         yield []
