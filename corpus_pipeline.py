@@ -14,6 +14,7 @@ from panelcraft.llm.line_frequency import judge
 from panelcraft.llm.mixing import mix, training_order
 from panelcraft.llm.near_duplicates import near_duplicates
 from panelcraft.llm.packing import pack
+from panelcraft.llm.running_totals import stored_order
 from panelcraft.session import ship_package
 from panelcraft.sources.tables import cut_lineage, read_table
 
@@ -42,8 +43,8 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with its batch, slot and padded length."""
-    return pack(docs)
+    """Every document with its batch, slot and padded length; batches follow the order the mixture was written in."""
+    return pack(docs, order=stored_order())
 
 
 STAGES = [

@@ -2,7 +2,8 @@
 
 A histogram of all lengths is counted on the cluster; dynamic programming over it picks
 the bucket lengths for which padding every document to its bucket wastes least. Each
-bucket then fills batches of ``budget // bucket length`` documents.
+bucket then fills batches of ``budget // bucket length`` documents, in a given order or
+in a fixed random one.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.llm.running_totals import add_running_total, block_starts
+from panelcraft.llm.running_totals import add_ordered_total, add_running_total, block_starts
 from panelcraft.llm.text import let, word_count
 from panelcraft.sources.tables import cut_lineage
 
@@ -59,7 +60,8 @@ def best_bounds(longest: np.ndarray, count: np.ndarray, buckets: int) -> list[in
 
 
 def pack(docs: DataFrame, row_id: str = "doc_id", text: str = "text", length: Column | None = None,
-         budget: int = BUDGET, buckets: int = BUCKETS, seed: int = SEED) -> DataFrame:
+         budget: int = BUDGET, buckets: int = BUCKETS, seed: int = SEED,
+         order: tuple[Column, Column] | None = None) -> DataFrame:
     """Every document with its place in a batch.
 
     Adds ``length`` (words unless another length is given), ``bucket_length`` (what the
@@ -67,21 +69,31 @@ def pack(docs: DataFrame, row_id: str = "doc_id", text: str = "text", length: Co
     All batches of a bucket but its last are full. A document longer than the budget is a
     batch of its own, whole. Null and blank texts have length 0 and are packed like any
     other. Repeated rows take a slot each. Columns of the same names are replaced.
+
+    ``order`` gives the order in which documents fill the batches of their bucket: a range
+    of at most some thousand rows, and the place inside it (see ``stored_order``). Without
+    it they come in the order of a seeded hash of their id.
     """
-    sized = docs.drop("length", "bucket_length", "batch", "slot").withColumn(
-        "length", F.coalesce((word_count(F.col(text)) if length is None else length).cast("long"), F.lit(0)))
-    narrow = cut_lineage(sized.select(row_id, "length"), "pack-lengths")
+    columns = docs.drop("length", "bucket_length", "batch", "slot").columns
+    sized = docs.select(
+        *columns, *([] if order is None else [order[0].alias("_range"), order[1].alias("_at")]),
+        F.coalesce((word_count(F.col(text)) if length is None else length).cast("long"), F.lit(0)).alias("length"))
+    narrow = cut_lineage(sized.drop(*[c for c in columns if c != row_id]), "pack-lengths")
     bins = narrow.groupBy(_bin(F.col("length")).alias("bin")).agg(
         F.max("length").alias("longest"), F.count("*").alias("n")).orderBy("bin").toPandas()
     bounds = best_bounds(bins["longest"].to_numpy(), bins["n"].to_numpy(), buckets) or [0]
     array = F.array(*[F.lit(b).cast("long") for b in bounds])
     bucket = let(F.col("length"), lambda n: F.get(F.filter(array, lambda b: b >= n), F.lit(0)))
-    keyed = narrow.select(row_id, bucket.alias("bucket_length"), F.lit(1).alias("_one"))
-    groups = keyed.groupBy("bucket_length").agg(F.count("*").alias("_n_rows"))
-    starts = block_starts(keyed, groups, "bucket_length", row_id, "_one", seed)
-    rows = sized.withColumn("bucket_length", bucket).withColumn("_one", F.lit(1)).join(groups, "bucket_length")
-    placed = add_running_total(rows, starts, "bucket_length", row_id, "_one", seed, "_place")
+    keyed = narrow.withColumn("bucket_length", bucket).withColumn("_one", F.lit(1))
+    rows = sized.withColumn("bucket_length", bucket).withColumn("_one", F.lit(1))
+    if order is None:
+        groups = keyed.groupBy("bucket_length").agg(F.count("*").alias("_n_rows"))
+        starts = block_starts(keyed, groups, "bucket_length", row_id, "_one", seed)
+        placed = add_running_total(
+            rows.join(groups, "bucket_length"), starts, "bucket_length", row_id, "_one", seed, "_place")
+    else:
+        placed = add_ordered_total(rows, keyed, "bucket_length", "_range", "_at", "_one", "_place")
     room = F.greatest(F.lit(1), F.floor(F.lit(budget) / F.greatest(F.col("bucket_length"), F.lit(1)))).cast("long")
     return placed.select(
-        *docs.drop("length", "bucket_length", "batch", "slot").columns, "length", "bucket_length",
+        *columns, "length", "bucket_length",
         F.floor(F.col("_place") / room).alias("batch"), (F.col("_place") % room).alias("slot"))

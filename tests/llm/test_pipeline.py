@@ -1,8 +1,10 @@
 """The stages run one after another over whole small tables, plain and odd."""
 
 import os
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -21,3 +23,23 @@ def test_stages_keep_the_columns_and_one_copy(spark, name):
     assert first.count() > counts["quality"] >= counts["language"] > counts["near_duplicates"] > 0
     assert counts["packing"] == counts["mixture"] > 0
     assert docs.where("length > bucket_length").count() == 0
+
+
+def test_batches_follow_the_written_order(spark, monkeypatch):
+    import corpus_pipeline
+    from panelcraft.llm import running_totals
+    from panelcraft.sources.tables import cut_lineage
+
+    monkeypatch.setattr(running_totals, "ROWS_PER_BLOCK", 50)
+    # Two passes over the same ids: the second copy of a document comes 1,000 rows after the first.
+    copies = spark.range(2_000).select(
+        (F.col("id") % 1_000).alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 7 * 900 + 1).cast("int")).alias("text"),
+        F.col("id").alias("at"))
+    written = cut_lineage(copies.repartition(5).repartitionByRange(4, "at").sortWithinPartitions("at"), "copies")
+    found = defaultdict(list)
+    for r in corpus_pipeline.packing(spark, written, "").collect():
+        found[r.bucket_length].append((r.batch, r.slot, r["at"]))
+    assert sum(map(len, found.values())) == 2_000
+    for places in found.values():
+        order = [at for _, _, at in sorted(places)]
+        assert order == sorted(order)
