@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from panelcraft.llm.text import SEPARATOR_RUN, WORD_RUN, let, words
 from panelcraft.sources.tables import cut_lineage
 
-# A line is common when at least this share of its host's distinct texts hold it, and at least so many.
-HOST_SHARE = 0.01
+# A line is common when at least so many distinct texts of its host hold it, however large the host.
 HOST_TEXTS = 20
 # A document is depleted when common lines hold more than this share of its words.
 DEPLETED = 0.5
@@ -66,16 +65,14 @@ def host_lines(docs: DataFrame, row_id: str = "doc_id", host: str = "source", te
     ).select("_id", "_host", "_text", F.col("_part.line").alias("_line"), F.col("_part.n_words").alias("_words"))
 
 
-def common_lines(lines: DataFrame, host_share: float = HOST_SHARE, host_texts: int = HOST_TEXTS) -> DataFrame:
+def common_lines(lines: DataFrame, host_texts: int = HOST_TEXTS) -> DataFrame:
     """Lines above the limit, per host, with the first document that holds them.
 
     Exact copies of a text count once, so a copied document alone never makes its lines common.
     """
-    hosts = lines.select("_host", "_text").distinct().groupBy("_host").agg(F.count("*").alias("_texts"))
-    held = lines.groupBy("_host", "_line", "_text").agg(F.min("_id").alias("_id")).groupBy("_host", "_line").agg(
-        F.count("*").alias("_n"), F.min("_id").alias("_first")).where(F.col("_n") >= host_texts)
-    return held.join(hosts, "_host").where(F.col("_n") >= F.col("_texts") * F.lit(host_share)).select(
-        "_host", "_line", "_first")
+    texts = lines.groupBy("_host", "_line", "_text").agg(F.min("_id").alias("_id"))
+    return texts.groupBy("_host", "_line").agg(F.count("*").alias("_n"), F.min("_id").alias("_first")).where(
+        F.col("_n") >= host_texts).select("_host", "_line", "_first")
 
 
 def depleted_documents(lines: DataFrame, common: DataFrame, depleted: float = DEPLETED) -> DataFrame:
@@ -87,7 +84,7 @@ def depleted_documents(lines: DataFrame, common: DataFrame, depleted: float = DE
 
 
 def judge(docs: DataFrame, row_id: str = "doc_id", host: str = "source", text: str = "text",
-          host_share: float = HOST_SHARE, host_texts: int = HOST_TEXTS, depleted: float = DEPLETED) -> DataFrame:
+          host_texts: int = HOST_TEXTS, depleted: float = DEPLETED) -> DataFrame:
     """Every document with its statistics and verdict.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
@@ -98,7 +95,7 @@ def judge(docs: DataFrame, row_id: str = "doc_id", host: str = "source", text: s
     """
     added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     lines = cut_lineage(host_lines(docs, row_id, host, text), "host-lines")
-    common = cut_lineage(common_lines(lines, host_share, host_texts), "common-lines")
+    common = cut_lineage(common_lines(lines, host_texts), "common-lines")
     gone = cut_lineage(depleted_documents(lines, common, depleted), "depleted")
     judged = docs.drop(*added).withColumn("_s", text_statistics(F.col(text))).select(
         *docs.drop(*added).columns, *[F.col(f"_s.{c}").alias(c) for c in added[:5]])

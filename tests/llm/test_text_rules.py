@@ -42,6 +42,17 @@ def test_documents_made_of_shared_lines_are_rejected(spark):
     assert kept == set(range(101)) | set(range(140, 190))
 
 
+@pytest.mark.parametrize("others", [200, 12_000])
+def test_a_template_is_found_in_small_and_large_sources(spark, others):
+    own = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(60)), lambda k: F.concat_ws("x", F.lit("w"), "doc_id", k)))
+    template = "\n".join(f"menu{k} entry{k} of{k} this{k} site{k}" for k in range(20))
+    page = F.concat_ws("\n", F.lit(template), F.concat(F.lit("page "), F.col("doc_id")))
+    docs = spark.range(90 + others).withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.lit("host").alias("source"), F.when(F.col("doc_id") < 90, page).otherwise(own).alias("text"))
+    kept = {r.doc_id for r in line_frequency.judge(docs).where("kept").select("doc_id").collect()}
+    assert kept == {0, *range(90, 90 + others)}
+
+
 def test_rules_on_an_empty_table(no_docs):
     assert line_frequency.judge(no_docs).count() == 0
     assert packing.pack(no_docs).count() == 0
