@@ -23,6 +23,8 @@ from panelcraft.llm.text import blocks
 # The labelled sample, per language: so many whole documents at most, of about so many characters together.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_CHARS = 1_000_000
+# Documents longer than this are sampled after all others, the shortest first.
+LONG_DOCUMENT = 10_000
 ORDER = 4
 UNKNOWN = "und"
 # One document in so many of the sample calibrates the rejection instead of training.
@@ -200,9 +202,11 @@ def _calibrate(models: LanguageModels, held: list[tuple[str, int]]) -> None:
 def labelled_sample(docs: DataFrame, training: Column, row_id: str, text: str, lang: str) -> DataFrame:
     """Whole labelled documents, the same for every run: the lowest id hashes of each language.
 
-    At most SAMPLE_DOCUMENTS per language; documents stop being added once SAMPLE_CHARS is reached.
+    Long documents come after all others, so that a few of them cannot use up the sample. At most
+    SAMPLE_DOCUMENTS per language; documents stop being added once SAMPLE_CHARS is reached.
     """
-    order = Window.partitionBy("_lang").orderBy(F.xxhash64(F.col("_id")), "_id")
+    order = Window.partitionBy("_lang").orderBy(
+        F.greatest("_n", F.lit(LONG_DOCUMENT)), F.xxhash64(F.col("_id")), "_id")
     able = docs.where(training & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(row_id).alias("_id"), F.col(lang).alias("_lang"), F.length(text).alias("_n"))
     chosen = able.withColumn("_k", F.row_number().over(order)).where(F.col("_k") <= SAMPLE_DOCUMENTS)

@@ -94,6 +94,15 @@ def test_languages_of_held_out_documents(docs, rows):
             assert (r.lang_pred, r.rejected) == (lang, False)
 
 
+def test_long_documents_leave_room_in_the_sample(spark):
+    docs = spark.range(300).select(
+        F.col("id").alias("doc_id"), F.lit("en").alias("lang"),
+        F.repeat(F.lit("word "), F.when(F.col("id") % 3 == 0, 250_000).otherwise(100).cast("int")).alias("text"))
+    sizes = [r.n for r in language_id.labelled_sample(docs, F.lit(True), "doc_id", "text", "lang").select(
+        F.length("text").alias("n")).collect()]
+    assert sizes.count(500) == 200 and len(sizes) == 201
+
+
 def test_languages_without_labels(docs, no_docs):
     assert language_id.identify(no_docs).count() == 0
     assert {r.lang_pred for r in language_id.identify(docs, training=F.lit(False)).select("lang_pred").collect()} == {"und"}
