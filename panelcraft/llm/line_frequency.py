@@ -2,8 +2,8 @@
 
 Lines that many documents of one host share (navigation, notices, templates) are found by
 counting, for every normalised line, the distinct texts of the host that hold it. Lines
-above the limit are taken out of every document but the first that holds them; a document
-that loses most of its words that way is rejected. All of it is DataFrame expressions.
+above the limit are taken out of every document but the first that holds them and passes the
+text statistics; a document that loses most of its words that way is rejected. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -50,10 +50,16 @@ def text_statistics(text: Column) -> Column:
         repeated_window_words(w).alias("n_repeat_words")))
 
 
-def host_lines(docs: DataFrame, row_id: str = "doc_id", host: str = "source", text: str = "text") -> DataFrame:
-    """One row per line with a word: document, host key, hash of the text, hash of the normalised line, words.
+def fails(n_words: Column, n_repeat_words: Column) -> Column:
+    """Too short, or over half the words in repeated three-word windows."""
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > 50 * n_words)
 
-    Normalising lower-cases the line and folds runs of white space, as in the rest of a page template.
+
+def read_texts(docs: DataFrame, row_id: str = "doc_id", host: str = "source", text: str = "text") -> DataFrame:
+    """One row per document: id, host key, hash of the text, its statistics, and every line with a word.
+
+    A line is the hash of its normalised form, with its words. Normalising lower-cases the line and folds
+    runs of white space, as in the rest of a page template.
     """
     lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: line.rlike(WORD_RUN))
     parts = F.transform(lines, lambda line: F.struct(
@@ -61,16 +67,24 @@ def host_lines(docs: DataFrame, row_id: str = "doc_id", host: str = "source", te
         F.size(words(line)).alias("n_words")))
     return docs.select(
         F.col(row_id).alias("_id"), F.xxhash64(F.col(host)).alias("_host"), F.xxhash64(F.col(text)).alias("_text"),
-        F.explode(parts).alias("_part"),
-    ).select("_id", "_host", "_text", F.col("_part.line").alias("_line"), F.col("_part.n_words").alias("_words"))
+        text_statistics(F.col(text)).alias("_s"), parts.alias("_parts"))
+
+
+def host_lines(texts: DataFrame) -> DataFrame:
+    """One row per line: document, host key, hash of the text, whether the text fails, hash of the line, words."""
+    return texts.select(
+        "_id", "_host", "_text", fails(F.col("_s.n_words"), F.col("_s.n_repeat_words")).alias("_failed"),
+        F.explode("_parts").alias("_part"),
+    ).select("_id", "_host", "_text", "_failed", F.col("_part.line").alias("_line"), F.col("_part.n_words").alias("_words"))
 
 
 def common_lines(lines: DataFrame, host_texts: int = HOST_TEXTS) -> DataFrame:
-    """Lines above the limit, per host, with the first document that holds them.
+    """Lines above the limit, per host, with the first document that holds them and does not fail by itself.
 
     Exact copies of a text count once, so a copied document alone never makes its lines common.
     """
-    texts = lines.groupBy("_host", "_line", "_text").agg(F.min("_id").alias("_id"))
+    texts = lines.groupBy("_host", "_line", "_text").agg(
+        F.min(F.when(~F.col("_failed"), F.col("_id"))).alias("_id"))
     return texts.groupBy("_host", "_line").agg(F.count("*").alias("_n"), F.min("_id").alias("_first")).where(
         F.col("_n") >= host_texts).select("_host", "_line", "_first")
 
@@ -94,12 +108,14 @@ def judge(docs: DataFrame, row_id: str = "doc_id", host: str = "source", text: s
     replaced.
     """
     added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
-    lines = cut_lineage(host_lines(docs, row_id, host, text), "host-lines")
+    texts = cut_lineage(read_texts(docs, row_id, host, text), "text-lines")
+    lines = host_lines(texts)
     common = cut_lineage(common_lines(lines, host_texts), "common-lines")
     gone = cut_lineage(depleted_documents(lines, common, depleted), "depleted")
-    judged = docs.drop(*added).withColumn("_s", text_statistics(F.col(text))).select(
-        *docs.drop(*added).columns, *[F.col(f"_s.{c}").alias(c) for c in added[:5]])
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return judged.withColumn("base_failed", failed).join(
-        gone.withColumn("_gone", F.lit(True)), F.col(row_id) == F.col("_id"), "left",
-    ).withColumn("kept", ~F.col("base_failed") & F.col("_gone").isNull()).drop("_id", "_gone")
+    judged = texts.select("_id", "_text", "_s").dropDuplicates(["_id", "_text"]).join(
+        gone.withColumn("_gone", F.lit(True)), "_id", "left")
+    kept = docs.drop(*added)
+    found = kept.join(judged, F.col(row_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_text")), "left")
+    return found.select(*kept.columns, *[F.col(f"_s.{c}").alias(c) for c in added[:5]], "_gone").withColumn(
+        "base_failed", fails(F.col("n_words"), F.col("n_repeat_words"))).withColumn(
+        "kept", ~F.col("base_failed") & F.col("_gone").isNull()).drop("_gone")

@@ -53,6 +53,14 @@ def test_a_template_is_found_in_small_and_large_sources(spark, others):
     assert kept == {0, *range(90, 90 + others)}
 
 
+def test_a_document_that_passes_keeps_the_shared_lines(spark):
+    passage = "\n".join(f"shared{k} words{k} of{k} a{k} passage{k}" for k in range(8))
+    texts = [passage] + [f"{passage}\n" + " ".join(f"w{i}x{k}" for k in range(20)) for i in range(1, 31)]
+    docs = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    # Document 0 holds the passage alone and is too short, so the next holder keeps it.
+    assert [r.doc_id for r in line_frequency.judge(docs).where("kept").collect()] == [1]
+
+
 def test_rules_on_an_empty_table(no_docs):
     assert line_frequency.judge(no_docs).count() == 0
     assert packing.pack(no_docs).count() == 0
