@@ -11,9 +11,12 @@ from panelcraft.llm import warc
 from panelcraft.llm.document_scores import score_documents
 from panelcraft.llm.language_id import identify
 from panelcraft.llm.line_frequency import judge
+from panelcraft.llm.merkle import merkle_manifest, row_digest
 from panelcraft.llm.mixing import mix
 from panelcraft.llm.near_duplicates import near_duplicates
 from panelcraft.llm.packing import pack
+from panelcraft.llm.ranked_search import ranked_search
+from panelcraft.llm.sharding import balanced_shards
 from panelcraft.llm.token_counts import add_token_counts
 from panelcraft.llm.url_filter import Rule, judge_urls
 from panelcraft.llm.vector_search import top_inner_products
@@ -105,3 +108,28 @@ def score_language_model(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     scores = score_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), ~_held_out(7))
     return scores.select("doc_id", _held_out(7).alias("held_out"), *scores.columns[1:])
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match every benchmark item best by words."""
+    ship_package(spark)
+    return ranked_search(read_table(spark, root, "benchmark"), read_table(spark, root, "documents"))
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, with the texts of one document in five lower-cased after the digests were taken."""
+    ship_package(spark)
+    docs = read_table(spark, root, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, lowered).otherwise(F.col("text"))
+    digest = lambda text: row_digest(*[F.col(c) for c in columns], text)
+    return merkle_manifest(docs, "doc_id", "source", digest(F.col("text")), digest(changed))
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, in the order of the documents table."""
+    placed = balanced_shards(read_table(spark, root, "documents").select("doc_id", "text"))
+    return placed.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
