@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from panelcraft.functions.columns import finite, yyyymmdd_to_date
 from panelcraft.operators import quality as Q
 from panelcraft.operators.features import resolve_feature_list as _resolve
-from panelcraft.operators.longform import to_long
-from panelcraft.operators.ranking import group_quantiles
+from panelcraft.operators.order_statistics import column_quantiles
 from panelcraft.sources.tables import read_name_list, read_panel, read_table, work_dir
 from panelcraft.spec import DEFAULT_SPEC
 
@@ -104,7 +103,7 @@ def cross_section_describe(spark: SparkSession, root: str) -> DataFrame:
         "max": lambda c: F.max(finite(c)),
     }
     keys = ["year", "month", "feature"]
-    medians = group_quantiles(to_long(panel, cols, keep=["year", "month"]), keys, {"median": 0.5})
+    medians = column_quantiles(panel, ["year", "month"], cols, {"median": 0.5})
     out = Q.stats_long(panel, ["year", "month"], cols, stats).join(medians, keys, "left")
     return out.select("year", "month", "feature", "n", "mean", "sd", "min", "median", "max")
 

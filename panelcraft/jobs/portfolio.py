@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from panelcraft.functions.columns import finite
 from panelcraft.operators import deciles as D
 from panelcraft.operators import portfolio as P
-from panelcraft.operators.longform import to_long
 from panelcraft.sources.tables import read_market, read_panel
 from panelcraft.spec import DEFAULT_SPEC
 
@@ -88,11 +87,10 @@ def factor_zoo_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Decile spread of every characteristic used as its own score: mean and Sharpe per feature."""
     panel = read_panel(spark, root)
     feats = DEFAULT_SPEC.characteristics(panel)
-    rows = panel.where(F.col("stock_ret").isNotNull())
-    sizes = D.group_sizes(rows, ["year", "month"])
-    long = to_long(rows, feats, keep=["year", "month", "stock_ret"], value="score")
-    groups = ["feature", "year", "month"]
-    ports = D.pivot_buckets(D.bucket_returns(long, groups, "score", sizes=sizes), groups)
+    rows = panel.where(finite("stock_ret").isNotNull())
+    months = ["year", "month"]
+    sorted_rows = D.assign_each(rows, months, feats, keep=["stock_ret"])
+    ports = D.pivot_buckets(D.bucket_means(sorted_rows, ["feature", *months]), ["feature", *months])
     out = P.sharpe(ports, "port_11", by=["feature"])
     return out.select("feature", "n_months", F.col("mean_ret").alias("mean_ls"), "sharpe")
 

@@ -2,7 +2,8 @@
 
 n counts the group's rows including those whose score is null, and ties share
 their mean rank, so equal scores always land in the same bucket. This is not
-equal-count tiling (``ntile``).
+equal-count tiling (``ntile``). The rule only needs the values where buckets begin, so rows are
+compared with those and never sorted.
 """
 
 from __future__ import annotations
@@ -11,37 +12,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.functions.columns import finite
-from panelcraft.operators.ranking import RANGE_ROWS, attach, value_cuts, with_average_rank
+from panelcraft.operators.order_statistics import STEPS, bucket_bounds, bucket_of, column_values, sketch
+from panelcraft.operators.ranking import attach
 
 LONG_BUCKET, SHORT_BUCKET = 9, 0
 
 
-def group_sizes(rows: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Rows per group, null scores included: the n of the bucket rule."""
-    return rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n_all"))
-
-
 def assign_buckets(rows: DataFrame, group_cols: list[str], score: str = "score", buckets: int = 10,
-                   sizes: DataFrame | None = None, range_rows: int = RANGE_ROWS) -> DataFrame:
+                   steps: int = STEPS) -> DataFrame:
     """Every input row with its bucket (null where the score is null), repeats kept.
 
-    ``rows`` must hold finite-or-null scores. ``sizes`` (from ``group_sizes``, keyed by some of
-    group_cols) gives the bucket rule's n when ``rows`` lack the null-score rows, as in the
-    long layout.
+    ``rows`` must hold finite-or-null scores.
     """
-    cuts = value_cuts(rows, group_cols, score, range_rows)
-    if sizes is None:
-        sizes = cuts.select(*group_cols, F.col("_rows").alias("_n_all"))
-    keys = [c for c in sizes.columns if c != "_n_all"]
-    ranked = attach(with_average_rank(rows, group_cols, score, "_r", cuts=cuts), F.broadcast(sizes), keys)
-    bucket = F.floor(F.col("_r") * buckets / (F.col("_n_all") + 1)).cast("int")
-    return ranked.withColumn("bucket", bucket).drop("_r", "_n_all")
+    bounds = bucket_bounds(rows, group_cols, [score], buckets, steps).drop("feature", "_key")
+    return attach(rows, bounds, group_cols).select(*rows.columns, bucket_of(F.col(score), buckets).alias("bucket"))
 
 
 def bucket_returns(rows: DataFrame, group_cols: list[str], score: str = "score", target: str = "stock_ret",
-                   buckets: int = 10, sizes: DataFrame | None = None, range_rows: int = RANGE_ROWS) -> DataFrame:
+                   buckets: int = 10, steps: int = STEPS) -> DataFrame:
     """Equal-weight mean target and number of rows per group and bucket."""
-    return bucket_means(assign_buckets(rows, group_cols, score, buckets, sizes, range_rows), group_cols, target)
+    return bucket_means(assign_buckets(rows, group_cols, score, buckets, steps), group_cols, target)
+
+
+def assign_each(rows: DataFrame, group_cols: list[str], scores: list[str], keep: list[str], buckets: int = 10) -> DataFrame:
+    """(group, keep..., feature, bucket): the rows once for every score column, sorted by it.
+
+    Rows without a finite value in a column are left out for it, but count in the bucket rule.
+    """
+    sketched = sketch(rows, group_cols, scores)
+    bounds = bucket_bounds(rows, group_cols, scores, buckets, sketched=sketched)
+    placed = column_values(rows, group_cols, scores, sketched, tuple(keep)).join(bounds, "_key")
+    return placed.select(*group_cols, *keep, "feature", bucket_of(F.col("_v"), buckets).alias("bucket"))
 
 
 def bucket_means(assigned: DataFrame, group_cols: list[str], target: str = "stock_ret") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from panelcraft.functions.columns import finite, month_index
 from panelcraft.operators.longform import to_long
+from panelcraft.operators.order_statistics import column_cuts, sketch
 from panelcraft.operators.quality import stats_long
 from panelcraft.operators.ranking import RANGE_ROWS, attach, with_average_rank
 from panelcraft.session import ship_package
@@ -176,12 +177,14 @@ def prune_redundant(corr: DataFrame, cols: list[str], thr: float = 0.9) -> DataF
 
 
 def rank_correlation(pairs: DataFrame, group_cols: list[str], x: str = "x", y: str = "y", min_obs: int = 10,
-                     name: str = "rank_ic", range_rows: int = RANGE_ROWS) -> DataFrame:
+                     name: str = "rank_ic", range_rows: int = RANGE_ROWS,
+                     cuts: tuple[DataFrame | None, DataFrame | None] = (None, None)) -> DataFrame:
     """Spearman correlation per group: Pearson of average ranks, both sides ranked on the group's
-    complete pairs. Defined with at least ``min_obs`` pairs and two distinct values per side."""
+    complete pairs. Defined with at least ``min_obs`` pairs and two distinct values per side.
+    ``cuts`` are the value ranges of both sides where they are known already."""
     p = pairs.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*group_cols, x, y)
-    ranked = with_average_rank(p, group_cols, x, "_rx", range_rows=range_rows)
-    ranked = with_average_rank(ranked, group_cols, y, "_ry", source=p, range_rows=range_rows)
+    ranked = with_average_rank(p, group_cols, x, "_rx", cuts=cuts[0], range_rows=range_rows)
+    ranked = with_average_rank(ranked, group_cols, y, "_ry", cuts=cuts[1], source=p, range_rows=range_rows)
     # Twice an average rank is a whole number, so the co-moment sums are exact in
     # decimal arithmetic: a correlation that is zero is exactly zero, never +-1e-17.
     dec = "decimal(38,0)"
@@ -205,9 +208,13 @@ def rank_correlation(pairs: DataFrame, group_cols: list[str], x: str = "x", y: s
 def monthly_rank_ic(panel: DataFrame, cols: list[str], target: str = "stock_ret", min_obs: int = 10,
                     range_rows: int = RANGE_ROWS) -> DataFrame:
     """Spearman IC per month and feature between each feature and the target on complete pairs."""
-    rows = panel.select(*MONTH, finite(target).alias("y"), *cols)
-    long = to_long(rows, cols, keep=MONTH + ["y"], value="x").where(F.col("y").isNotNull())
-    return rank_correlation(long, MONTH + ["feature"], "x", "y", min_obs, range_rows=range_rows)
+    rows = panel.select(*MONTH, finite(target).alias("y"), *cols).where(F.col("y").isNotNull())
+    ranges = column_cuts(sketch(rows, MONTH, [*cols, "y"]), MONTH, range_rows)
+    of_x = ranges.where(F.col("feature") != "y")
+    # The month's ranges of the target serve every feature: they only spread the work.
+    of_y = attach(of_x.drop("_cuts", "_hot"), ranges.where(F.col("feature") == "y").select(*MONTH, "_cuts", "_hot"), MONTH)
+    long = to_long(rows, cols, keep=MONTH + ["y"], value="x")
+    return rank_correlation(long, MONTH + ["feature"], "x", "y", min_obs, cuts=(of_x, of_y))
 
 
 def ic_summary(ic: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Cross-sectional transforms of characteristics, month by month.
 
-Statistics are computed once on the long layout grouped by (month, feature),
-widened to one row per month, and joined back to the wide panel. The month table has one row per calendar month, a size fixed
-by the calendar rather than by the data, so it is broadcast.
+Quantiles of all columns come from two passes over the wide panel (``order_statistics``); they
+are widened to one row per month and joined back. That table's size is fixed by the calendar
+rather than by the data, so it is broadcast. Ranks, which every value needs for itself, are
+taken on the long layout grouped by (month, feature).
 """
 
 from __future__ import annotations
@@ -12,14 +13,8 @@ from pyspark.sql import functions as F
 
 from panelcraft.functions.columns import finite
 from panelcraft.operators.longform import ROW_ID, to_long, to_wide, with_row_id
-from panelcraft.operators.ranking import (
-    RANGE_ROWS,
-    attach,
-    group_quantiles,
-    value_cuts,
-    with_average_rank,
-    with_dense_rank,
-)
+from panelcraft.operators.order_statistics import STEPS, column_cuts, column_quantiles, sketch
+from panelcraft.operators.ranking import RANGE_ROWS, attach, with_average_rank, with_dense_rank
 from panelcraft.sources.tables import cut_lineage
 
 MONTH = ["year", "month"]
@@ -43,20 +38,18 @@ def clamp(x, lo, hi):
     return F.when(x < lo, lo).when(x > hi, hi).otherwise(x)
 
 
-def month_quantiles(panel: DataFrame, cols: list[str], qs: dict[str, float],
-                    range_rows: int = RANGE_ROWS) -> DataFrame:
-    """One row per month with the exact quantile ``<name>__<column>`` of every column's finite values."""
-    long = to_long(panel, cols, keep=MONTH)
-    return widen_month_stats(group_quantiles(long, MONTH + ["feature"], qs, range_rows=range_rows), cols, list(qs))
+def month_quantiles(panel: DataFrame, cols: list[str], qs: dict[str, float], steps: int = STEPS) -> DataFrame:
+    """One stored row per month with the exact quantile ``<name>__<column>`` of every column's finite values."""
+    return cut_lineage(widen_month_stats(column_quantiles(panel, MONTH, cols, qs, steps=steps), cols, list(qs)), "quantiles")
 
 
 def winsorize(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99,
-              range_rows: int = RANGE_ROWS) -> DataFrame:
+              steps: int = STEPS) -> DataFrame:
     """Clamp each column to its monthly lo and hi quantiles (exact, linear interpolation).
 
     Non-finite values become null; a month with no values leaves the column null.
     """
-    bounds = month_quantiles(panel, cols, {"lo": lo, "hi": hi}, range_rows)
+    bounds = month_quantiles(panel, cols, {"lo": lo, "hi": hi}, steps)
     joined = _join_month_stats(panel, bounds)
     return joined.withColumns({
         c: clamp(finite(c), F.col(f"lo__{c}"), F.col(f"hi__{c}")) for c in cols
@@ -64,12 +57,12 @@ def winsorize(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0
 
 
 def zscore(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99,
-           range_rows: int = RANGE_ROWS) -> DataFrame:
+           steps: int = STEPS) -> DataFrame:
     """Winsorize, then standardize by the month's clipped mean and population sd.
 
     A month whose clipped sd is zero or undefined gives null for the column.
     """
-    clipped = winsorize(panel, cols, lo, hi, range_rows)
+    clipped = winsorize(panel, cols, lo, hi, steps)
     moments = clipped.groupBy(*MONTH).agg(
         *[F.avg(c).alias(f"mu__{c}") for c in cols],
         *[F.stddev_pop(c).alias(f"sd__{c}") for c in cols],
@@ -80,9 +73,9 @@ def zscore(panel: DataFrame, cols: list[str], lo: float = 0.01, hi: float = 0.99
     }).drop(*[f"{s}__{c}" for c in cols for s in ("mu", "sd")])
 
 
-def impute_median(panel: DataFrame, cols: list[str], range_rows: int = RANGE_ROWS) -> DataFrame:
+def impute_median(panel: DataFrame, cols: list[str], steps: int = STEPS) -> DataFrame:
     """Fill missing values with the month's median of the finite values."""
-    joined = _join_month_stats(panel, month_quantiles(panel, cols, {"median": 0.5}, range_rows))
+    joined = _join_month_stats(panel, month_quantiles(panel, cols, {"median": 0.5}, steps))
     return joined.withColumns({
         c: F.coalesce(finite(c), F.col(f"median__{c}")) for c in cols
     }).drop(*[f"median__{c}" for c in cols])
@@ -94,7 +87,8 @@ def average_rank_wide(panel: DataFrame, cols: list[str], keep: list[str],
     rows = with_row_id(panel.select(*keep, *cols))
     row_cols = [ROW_ID] + keep
     long = to_long(rows, cols, keep=row_cols)
-    ranked = with_average_rank(long, MONTH + ["feature"], "value", "_r", range_rows=range_rows)
+    cuts = column_cuts(sketch(panel, MONTH, cols), MONTH, range_rows)
+    ranked = with_average_rank(long, MONTH + ["feature"], "value", "_r", cuts=cuts)
     return to_wide(ranked.drop("value"), row_cols, cols, base=rows, value="_r").drop(ROW_ID)
 
 
@@ -109,10 +103,11 @@ def rank_scale_wide(panel: DataFrame, cols: list[str], keep: list[str],
     row_cols = [ROW_ID] + keep
     g = MONTH + ["feature"]
     long = to_long(rows, cols, keep=row_cols, drop_nulls=False)
-    cuts = value_cuts(long, g, range_rows=range_rows)
+    sketched = sketch(panel, MONTH, cols)
     # Filled rows all hold the median, so it gets a value range of its own.
     middle = F.when(F.col("_med").isNotNull(), F.array("_med")).otherwise(F.array().cast("array<double>"))
-    cuts = cut_lineage(attach(cuts, group_quantiles(long, g, {"_med": 0.5}, cuts=cuts), g).withColumns({
+    medians = column_quantiles(panel, MONTH, cols, {"_med": 0.5}, sketched)
+    cuts = cut_lineage(attach(column_cuts(sketched, MONTH, range_rows), medians, g).withColumns({
         "_cuts": F.array_union("_cuts", middle), "_hot": F.array_union("_hot", middle)}), "median-cuts")
     filled = attach(long, cuts.select(*g, "_med"), g).withColumn("value", F.coalesce("value", "_med")).drop("_med")
     ranked = with_dense_rank(filled, g, "value", "_r", "_top", cuts)

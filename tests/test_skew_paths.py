@@ -1,4 +1,4 @@
-"""Cutting months into many value ranges changes no result."""
+"""Neither the number of value ranges nor the steps of the sketches change a result."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,14 +19,14 @@ def panel(spark, roots):
     return read_panel(spark, roots["odd"])
 
 
-def _both(fn):
-    return fn(1_000_000), fn(3)
+def _both(fn, fine=1_000_000, coarse=3):
+    return fn(fine), fn(coarse)
 
 
 @pytest.mark.parametrize("name", ["winsorize", "zscore", "impute_median"])
 def test_month_statistics(panel, name):
     op = getattr(X, name)
-    whole, split = _both(lambda s: op(panel.select("id", "year", "month", *FEATS), FEATS, range_rows=s))
+    whole, split = _both(lambda s: op(panel.select("id", "year", "month", *FEATS), FEATS, steps=s), 320, 3)
     assert_same(split, whole.toPandas())
 
 
@@ -59,8 +59,9 @@ def test_one_value_and_one_month_hold_most_rows(spark):
 
 def test_deciles(panel):
     rows = D.scored_rows(panel, "be_me", keep=["id", "year", "month"])
-    whole, split = _both(lambda s: D.assign_buckets(rows, ["year", "month"], range_rows=s))
+    whole, split = _both(lambda s: D.assign_buckets(rows, ["year", "month"], steps=s), 320, 3)
     assert_same(split.select("id", "year", "month", "score", "bucket"), whole.select(
         "id", "year", "month", "score", "bucket").toPandas())
-    f2, l2 = _both(lambda s: D.bucket_returns(rows, ["year", "month"], range_rows=s).select("year", "month", "bucket", "ret"))
+    f2, l2 = _both(
+        lambda s: D.bucket_returns(rows, ["year", "month"], steps=s).select("year", "month", "bucket", "ret"), 320, 3)
     assert_same(l2, f2.toPandas())
