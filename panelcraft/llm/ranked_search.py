@@ -26,7 +26,7 @@ from panelcraft.sources.tables import cut_lineage, work_dir
 TERM_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 # Terms counted at once in a long text, and texts turned into one batch of the index, in bytes.
 PIECE = 1_000_000
-BATCH = 8_000_000
+BATCH = 2_000_000
 # Query terms that one pass over the index looks up; they are sent to every task.
 PASS_TERMS = 200_000
 FIRST_READ = 256
