@@ -1,8 +1,7 @@
 """Boosted-tree jobs on the raw panel.
 
-Validation early stopping decides how many rounds a fit takes. By default it ends a fit after
-PATIENCE rounds without a lower loss; the presets in ``panelcraft.operators.boosting`` wait for
-30 to 100, which costs several times as many trees. Tables a job writes beside
+Validation early stopping decides how many rounds a fit takes, with the patience of the presets
+in ``panelcraft.operators.boosting``. Tables a job writes beside
 its result go to ``out_dir`` or, by default, to a new work folder named in the log.
 """
 
@@ -23,19 +22,16 @@ from panelcraft.operators.features import drop_null_keys, kept_features, resolve
 from panelcraft.operators.metrics import dedupe_predictions, prediction_dispersion, prediction_error
 from panelcraft.operators.screens import in_month_window
 from panelcraft.plans import boosted as PB
+from panelcraft.plans import research as RR
 from panelcraft.plans.backtest import backtest_report
 from panelcraft.plans.selection import screen_factors
 from panelcraft.sources.store import write_month_partitions
-from panelcraft.sources.tables import cut_lineage, read_market, read_name_list, read_panel, work_dir, write_tables_csv
+from panelcraft.sources.tables import cut_lineage, read_market, read_name_list, read_panel, read_table, work_dir, write_tables_csv
 from panelcraft.spec import DEFAULT_SPEC
 
 log = logging.getLogger(__name__)
 
-PATIENCE = 10
-YEARLY = replace(B.FALLBACK, rounds=B.YEARLY_MAX_ROUNDS, patience=PATIENCE)
-SELECTION = replace(B.GAIN_SELECTION, patience=PATIENCE)
-PERMUTATION = replace(B.PERMUTATION, patience=PATIENCE)
-SEARCH = replace(B.SEARCH_BASE, patience=PATIENCE)
+YEARLY = replace(B.FALLBACK, rounds=B.YEARLY_MAX_ROUNDS, patience=B.YEARLY_PATIENCE)
 TEST_YEARS = tuple(range(2015, 2025))
 SECURITY = ("gvkey", "iid", "excntry")
 
@@ -69,7 +65,7 @@ def _selection_data(spark: SparkSession, root: str, features: list[str] | None =
         target = f"stock_ret_t{horizon}"
     if standardize_labelled:
         z = X.zscore(cut_lineage(z.where(finite(target).isNotNull())), feats)
-    return cut_lineage(B.prepare(z, feats, target=target, fill_median=False)), feats
+    return cut_lineage(B.labelled(B.prepare(z, feats, target=target, fill_median=False))), feats
 
 
 def fit_gbt_year(spark: SparkSession, root: str, test_year: int = 2015, params: B.BoostParams = YEARLY) -> DataFrame:
@@ -89,9 +85,9 @@ def score_gbt_year(spark: SparkSession, root: str, test_year: int = 2015, params
 
 
 def tune_gbt(spark: SparkSession, root: str, tune_year: int = 2015, seed: int = 0, out_dir: str | None = None,
-             trials: int = 20, warm_rounds: int = 200, max_rounds: int = SEARCH.rounds) -> DataFrame:
+             trials: int = 20, warm_rounds: int = 200, max_rounds: int = B.SEARCH_BASE.rounds) -> DataFrame:
     """Random search over the 32 settings with warm-fit pruning; the trial table is saved as JSON."""
-    table = PB.tune_year(spark, _yearly_data(spark, root), tune_year, trials, seed, warm_rounds, max_rounds, SEARCH)
+    table = PB.tune_year(spark, _yearly_data(spark, root), tune_year, trials, seed, warm_rounds, max_rounds, B.SEARCH_BASE)
     path = _folder(spark, out_dir, "gbt_trials")
     table.write.mode("overwrite").json(path)
     return spark.read.schema(B.TRIAL_SCHEMA).json(path)
@@ -107,7 +103,7 @@ def walk_forward_gbt(spark: SparkSession, root: str, test_years: tuple[int, ...]
     """
     data = _yearly_data(spark, root)
     if trials is None:
-        trials = PB.tune_year(spark, data, test_years[0], 20, 0, 200, SEARCH.rounds, SEARCH)
+        trials = PB.tune_year(spark, data, test_years[0], 20, 0, 200, B.SEARCH_BASE.rounds, B.SEARCH_BASE)
     params = replace(B.winning_params(trials), rounds=YEARLY.rounds, patience=YEARLY.patience)
     rows, fits = PB.walk_forward_gbt(spark, data, list(test_years), params)
     path = _folder(spark, out_dir, "gbt_walk_forward")
@@ -128,7 +124,7 @@ def _security_predictions(spark: SparkSession, root: str, test_years: tuple[int,
     """Every scored row of the test years, written by month; rows of one security and month
     share the mean of their predictions."""
     data = _yearly_data(spark, root, ("id", *SECURITY, "year", "month"), SECURITY)
-    rows, _ = PB.walk_forward_gbt(spark, data, list(test_years), params)
+    rows, _ = PB.walk_forward_gbt(spark, B.labelled(data), list(test_years), params)
     same = Window.partitionBy(*SECURITY, "year", "month")
     path = _folder(spark, out_dir, "gbt_security_predictions")
     write_month_partitions(rows.select(
@@ -166,7 +162,7 @@ def gbt_backtest(spark: SparkSession, root: str, test_years: tuple[int, ...] = T
         F.col("turnover_short").alias("short_turnover"))
 
 
-def gbt_cross_validate(spark: SparkSession, root: str, params: B.BoostParams = SELECTION) -> DataFrame:
+def gbt_cross_validate(spark: SparkSession, root: str, params: B.BoostParams = B.GAIN_SELECTION) -> DataFrame:
     """Out-of-fold predictions over expanding month folds, beside their fold's best round and RMSE
     and the pooled RMSE of all folds."""
     data, feats = _selection_data(spark, root)
@@ -179,7 +175,7 @@ def gbt_cross_validate(spark: SparkSession, root: str, params: B.BoostParams = S
         "id", "year", "month", "stock_ret_t1", "prediction", "fold", "best_round", "fold_rmse", "pooled_rmse")
 
 
-def gain_importance(spark: SparkSession, root: str, params: B.BoostParams = SELECTION,
+def gain_importance(spark: SparkSession, root: str, params: B.BoostParams = B.GAIN_SELECTION,
                     top_k: int = 40) -> DataFrame:
     """Split-gain importance per feature, normalised per fold and averaged over folds, with a top-40 flag."""
     data, feats = _selection_data(spark, root)
@@ -187,7 +183,7 @@ def gain_importance(spark: SparkSession, root: str, params: B.BoostParams = SELE
     return PB.rank_importance(gains, "importance", "gain_importance", top_k)
 
 
-def permutation_importance(spark: SparkSession, root: str, params: B.BoostParams = PERMUTATION,
+def permutation_importance(spark: SparkSession, root: str, params: B.BoostParams = B.PERMUTATION,
                            rounds: int = 3) -> DataFrame:
     """RMSE increase when a feature is shuffled across a validation fold, over 3 rounds and the folds."""
     data, feats = _selection_data(spark, root)
@@ -196,7 +192,7 @@ def permutation_importance(spark: SparkSession, root: str, params: B.BoostParams
 
 
 def stability_selection(spark: SparkSession, root: str, replicates: int = 20, top_k: int = 40,
-                        min_freq: float = 0.5, params: B.BoostParams = SELECTION) -> DataFrame:
+                        min_freq: float = 0.5, params: B.BoostParams = B.GAIN_SELECTION) -> DataFrame:
     """Bootstrap frequency of each feature in the top 40 by gain; stable ones intersected with the top list."""
     data, feats = _selection_data(spark, root)
     freq = PB.stability(spark, data, feats, params, replicates, top_k=top_k, min_freq=min_freq)
@@ -223,10 +219,10 @@ def select_factors(spark: SparkSession, root: str, out_dir: str | None = None, r
         data, _ = _selection_data(spark, root, chosen, standardize_labelled=True)
         by_gain = importance == "gain"
         _, _, gains, perms = PB.cross_validate(
-            spark, data, chosen, SELECTION if by_gain else PERMUTATION, permutation_rounds=0 if by_gain else 3)
+            spark, data, chosen, B.GAIN_SELECTION if by_gain else B.PERMUTATION, permutation_rounds=0 if by_gain else 3)
         ranked = cut_lineage(PB.rank_importance(gains, "importance", "importance", top_k) if by_gain
                              else PB.rank_importance(perms, "perm_importance", "importance", top_k))
-        freq = cut_lineage(PB.stability(spark, data, chosen, SELECTION, replicates, top_k=top_k))
+        freq = cut_lineage(PB.stability(spark, data, chosen, B.GAIN_SELECTION, replicates, top_k=top_k))
     else:
         ranked = spark.createDataFrame([], "feature string, importance double, rank int, in_top boolean")
         freq = spark.createDataFrame([], "feature string, freq double, stable boolean")
@@ -247,3 +243,9 @@ def select_factors(spark: SparkSession, root: str, out_dir: str | None = None, r
         "final_features": final.select("position", "feature"),
     }, _folder(spark, out_dir, "select_factors"))
     return final.select("position", "feature", "importance", "freq")
+
+
+def research_run(spark: SparkSession, root: str, test_years: tuple[int, ...] = TEST_YEARS,
+                 params: B.BoostParams = YEARLY, out_dir: str | None = None) -> DataFrame:
+    """Clean the raw panel, select features, fit yearly linear and tree models, and backtest them all."""
+    return RR.research_run(spark, read_table(spark, root, "ret_sample"), _folder(spark, out_dir, "research_run"), list(test_years), params)

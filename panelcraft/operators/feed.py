@@ -7,10 +7,10 @@ so a security-month delivered very often still costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcraft.functions.columns import normalized_change_type, yyyymmdd_to_date
+from panelcraft.functions.columns import finite, month_index, normalized_change_type, yyyymmdd_to_date
 from panelcraft.sources.tables import FEED_VALUES
 
 PRINTS = ("new", "restate")
@@ -73,6 +73,37 @@ def upsert_panel(panel: DataFrame, feed: DataFrame) -> DataFrame:
     return kept.unionByName(added)
 
 
+def merge_prints(panel: DataFrame, latest: DataFrame) -> DataFrame:
+    """Panel rows with all their columns, their five values replaced by the latest print's where one
+    exists, nulls included. Security-months only the feed knows are added with its identifiers.
+
+    ``latest`` has one row per (id, eom), see ``latest_prints``.
+    """
+    new = latest.select("id", F.col("eom").alias("ret_eom"), F.struct(*FEED_VALUES).alias("_print"), F.lit(True).alias("_hit"))
+    merged = panel.join(new, ["id", "ret_eom"], "left").withColumns({
+        c: F.when(F.col("_hit"), F.col(f"_print.{c}")).otherwise(F.col(c)) for c in FEED_VALUES})
+    added = latest.withColumnRenamed("eom", "ret_eom").join(panel.select("id", "ret_eom"), ["id", "ret_eom"], "left_anti")
+    known = [c for c in panel.columns if c in added.columns]
+    return merged.select(*panel.columns).unionByName(added.select(*known), allowMissingColumns=True)
+
+
+def known_at_month_start(feed: DataFrame, asked: DataFrame, value: str) -> DataFrame:
+    """(id, _m, known): the value of every asked (id, month index) as delivered before the month began (UTC).
+
+    Among those messages the one about the latest month counts, then the latest delivered. Messages
+    combine per security and calendar month of delivery, so the running choice sees a few hundred
+    rows per security however often it is delivered.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("delivered_at") / 86_400_000_000).cast("int"))
+    told = prints(feed).withColumn("_v", finite(value)).where("_v IS NOT NULL").select(
+        "id", (month_index(F.year(day), F.month(day)) + 1).alias("_m"), F.struct("eom", "delivered_at", "feed_seq", "_v").alias("_told"))
+    asked = asked.select("id", "_m").distinct().withColumn("_asked", F.lit(True))
+    months = told.unionByName(asked, allowMissingColumns=True).groupBy("id", "_m").agg(
+        F.max("_told").alias("_told"), F.max("_asked").alias("_asked"))
+    so_far = Window.partitionBy("id").orderBy("_m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.withColumn("_told", F.max("_told").over(so_far)).where("_asked").select("id", "_m", F.col("_told._v").alias("known"))
+
+
 def restatements(feed: DataFrame) -> DataFrame:
     """Security-months printed at least twice: first and last printed return and times."""
     order = [F.col("delivered_at").alias("_t"), F.col("feed_seq").alias("_s"), F.col("stock_ret").alias("_r")]

@@ -11,11 +11,11 @@ from panelcraft.spec import DEFAULT_SPEC, RETURN_CLAMP, PanelSpec, is_return_lik
 
 
 def clean_panel(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
-                null_keys: tuple[str, ...] = ("gvkey", "iid", "excntry")) -> DataFrame:
+                null_keys: tuple[str, ...] = ("gvkey", "iid", "excntry"), number: str = "float") -> DataFrame:
     """Drop rows with null identifiers, make non-finite values missing, fill the month,
     winsorize heavy-tailed columns at monthly 1%/99% (quantiles over all rows, labelled or
     not; the target too), clamp return-like columns to [-1, 3], keep labelled rows and
-    store features as float.
+    give features and target the type ``number``.
 
     Step order is part of the meaning: quantiles see unlabelled rows.
     """
@@ -26,4 +26,4 @@ def clean_panel(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
     rows = winsorize(rows, heavy)
     rows = clip_returns(rows, [c for c in heavy if is_return_like(c)], *RETURN_CLAMP)
     rows = rows.where(F.col(spec.target).isNotNull())
-    return rows.withColumns({c: F.col(c).cast("float") for c in feats + [spec.target]})
+    return rows.withColumns({c: F.col(c).cast(number) for c in feats + [spec.target]})
