@@ -64,7 +64,7 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Statistics and quality verdict of every document."""
-    return judge(read_table(spark, root, "documents").select("doc_id", "source", "text")).drop("source", "text")
+    return judge(read_table(spark, root, "documents"))
 
 
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -99,23 +99,18 @@ def depleted_documents(lines: DataFrame, common: DataFrame, depleted: float = DE
 
 def judge(docs: DataFrame, row_id: str = "doc_id", host: str = "source", text: str = "text",
           host_texts: int = HOST_TEXTS, depleted: float = DEPLETED) -> DataFrame:
-    """Every document with its statistics and verdict.
+    """One row per document: its id, its statistics and the verdict.
 
-    Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
+    Returns ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed`` (under 50 words, or over half the words in repeated three-word windows)
     and ``kept``. Null and blank texts have zeros and fail. A null host is a host of its own.
-    Rows that repeat an id are judged together on common lines. Columns of the same names are
-    replaced.
+    Rows that repeat an id are judged together on common lines. Other columns are left out, and
+    the texts are read once.
     """
-    added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     texts = cut_lineage(read_texts(docs, row_id, host, text), "text-lines")
     lines = host_lines(texts)
     common = cut_lineage(common_lines(lines, host_texts), "common-lines")
-    gone = cut_lineage(depleted_documents(lines, common, depleted), "depleted")
-    judged = texts.select("_id", "_text", "_s").dropDuplicates(["_id", "_text"]).join(
-        gone.withColumn("_gone", F.lit(True)), "_id", "left")
-    kept = docs.drop(*added)
-    found = kept.join(judged, F.col(row_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_text")), "left")
-    return found.select(*kept.columns, *[F.col(f"_s.{c}").alias(c) for c in added[:5]], "_gone").withColumn(
+    gone = cut_lineage(depleted_documents(lines, common, depleted), "depleted").withColumn("_gone", F.lit(True))
+    return texts.select("_id", "_s.*").join(gone, "_id", "left").withColumn(
         "base_failed", fails(F.col("n_words"), F.col("n_repeat_words"))).withColumn(
-        "kept", ~F.col("base_failed") & F.col("_gone").isNull()).drop("_gone")
+        "kept", ~F.col("base_failed") & F.col("_gone").isNull()).drop("_gone").withColumnRenamed("_id", row_id)

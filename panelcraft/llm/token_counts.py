@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 PIECE_CHARS = 32_768
 BATCH_CHARS = 524_288
 # White space after anything else: no token of a word-splitting tokenizer spans this point.
-BOUNDARY = re.compile(r"(?<=\S)(?=\s)")
+BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 
 
 @lru_cache(maxsize=2)

@@ -43,3 +43,21 @@ def test_batches_follow_the_written_order(spark, monkeypatch):
     for places in found.values():
         order = [at for _, _, at in sorted(places)]
         assert order == sorted(order)
+
+
+def test_stages_leave_other_columns_alone(spark, docs):
+    import corpus_pipeline
+    from panelcraft.sources.tables import cut_lineage
+
+    named = {"_id": 11, "_before": 12, "rejected": 13, "n_words": 777, "copies": 14, "count": 15}
+    rows = docs.withColumns({name: F.lit(value) for name, value in named.items()})
+    rows = cut_lineage(rows.union(rows.where("doc_id % 2 = 0")), "rows")
+    others = [c for c in rows.columns if c not in ("doc_id", "text", "lang", "source", "_extra")]
+    constants = rows.select(*others).first()
+    for stage, function in corpus_pipeline.STAGES[:-1]:
+        out = cut_lineage(function(spark, rows, ""), stage)
+        assert out.dtypes == rows.dtypes
+        assert [tuple(r) for r in out.select(*others).distinct().collect()] == [tuple(constants)]
+        if stage == "near_duplicates":
+            assert out.count() == out.select("doc_id").distinct().count()
+        rows = out

@@ -84,6 +84,12 @@ def test_text_pieces_join_to_the_text():
     assert "".join(cut) == text and len(cut) > 5 and all(p[0].isspace() and not q[-1].isspace() for q, p in zip(cut, cut[1:]))
 
 
+def test_texts_are_not_cut_at_control_characters():
+    # Python counts these four as white space, the tokenizer's splitting rule does not.
+    text = "".join(f"a{c}" for c in "\x1c\x1d\x1e\x1f" * 50) + "a"
+    assert list(token_counts.pieces(text + " b", 20)) == [text, " b"]
+
+
 URLS = ["http://www.EXAMPLE.org/en/123?q", "https://example.org/es/", "http://example.org/es", "x://org", "http://org/a#b",
         "http://notexample.com/de/x", "ftp://a.com/fr/de/", "no scheme/", None, "", "a://b://c/d", "http://x.net/", "://com/de/?a",
         "http://org?x=/en/1", "http://sub.example.org/en/1", "http://evil-example.org/es/1\n2"]
