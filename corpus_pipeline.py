@@ -19,27 +19,46 @@ from panelcraft.session import ship_package
 from panelcraft.sources.tables import cut_lineage, read_table
 
 
+READ = ("doc_id", "text", "lang", "source")
+
+
+def apart(docs: DataFrame) -> DataFrame:
+    """The columns that stages read, and all others in one, so that no stage takes them for its own."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in READ]
+    return docs.select(*READ, F.struct(F.lit(True).alias("_"), *others).alias("_others"))
+
+
+def together(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The original columns of rows that were taken apart."""
+    return rows.select(*[F.col(c) if c in READ else F.col("_others")[c].alias(c) for c in columns])
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the text statistics or lose most words to lines their source repeats."""
-    return judge(docs).where("kept").select(*docs.columns)
+    kept = cut_lineage(judge(docs).where("kept").select("doc_id").distinct(), "passing")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the corpus labels."""
     ship_package(spark)
-    return identify(docs).where("NOT rejected").select(*docs.columns)
+    return together(identify(apart(docs)).where("NOT rejected"), docs.columns)
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, and one row of each document."""
     ship_package(spark)
     gone = cut_lineage(near_duplicates(docs).where("NOT kept").select("doc_id"), "near-duplicates")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    repeated = cut_lineage(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    kept = docs.join(gone, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id").dropDuplicates(["doc_id"]))
+    return once.select(*docs.columns)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take every source to its target, documents repeated or left out, in training order."""
-    return training_order(mix(docs), docs.columns)
+    rows = apart(docs)
+    return together(training_order(mix(rows), rows.columns), docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
