@@ -1,7 +1,8 @@
 """Boosted-tree jobs on the raw panel.
 
 Validation early stopping decides how many rounds a fit takes, with the patience of the presets
-in ``panelcraft.operators.boosting``. Tables a job writes beside
+in ``panelcraft.operators.boosting``; only the many fits of stability selection wait for
+STABILITY.patience rounds, which settles their top features sooner. Tables a job writes beside
 its result go to ``out_dir`` or, by default, to a new work folder named in the log.
 """
 
@@ -32,6 +33,7 @@ from panelcraft.spec import DEFAULT_SPEC
 log = logging.getLogger(__name__)
 
 YEARLY = replace(B.FALLBACK, rounds=B.YEARLY_MAX_ROUNDS, patience=B.YEARLY_PATIENCE)
+STABILITY = replace(B.GAIN_SELECTION, patience=10)
 TEST_YEARS = tuple(range(2015, 2025))
 SECURITY = ("gvkey", "iid", "excntry")
 
@@ -192,11 +194,12 @@ def permutation_importance(spark: SparkSession, root: str, params: B.BoostParams
 
 
 def stability_selection(spark: SparkSession, root: str, replicates: int = 20, top_k: int = 40,
-                        min_freq: float = 0.5, params: B.BoostParams = B.GAIN_SELECTION) -> DataFrame:
+                        min_freq: float = 0.5, params: B.BoostParams = STABILITY,
+                        ranking: B.BoostParams = B.GAIN_SELECTION) -> DataFrame:
     """Bootstrap frequency of each feature in the top 40 by gain; stable ones intersected with the top list."""
     data, feats = _selection_data(spark, root)
     freq = PB.stability(spark, data, feats, params, replicates, top_k=top_k, min_freq=min_freq)
-    _, _, gains, _ = PB.cross_validate(spark, data, feats, params)
+    _, _, gains, _ = PB.cross_validate(spark, data, feats, ranking)
     top = PB.rank_importance(gains, "importance", "gain_importance", top_k).select("feature", "rank", "in_top")
     out = freq.join(top, "feature")
     return out.withColumn("selected", F.col("stable") & F.col("in_top")).select(
@@ -222,7 +225,7 @@ def select_factors(spark: SparkSession, root: str, out_dir: str | None = None, r
             spark, data, chosen, B.GAIN_SELECTION if by_gain else B.PERMUTATION, permutation_rounds=0 if by_gain else 3)
         ranked = cut_lineage(PB.rank_importance(gains, "importance", "importance", top_k) if by_gain
                              else PB.rank_importance(perms, "perm_importance", "importance", top_k))
-        freq = cut_lineage(PB.stability(spark, data, chosen, B.GAIN_SELECTION, replicates, top_k=top_k))
+        freq = cut_lineage(PB.stability(spark, data, chosen, STABILITY, replicates, top_k=top_k))
     else:
         ranked = spark.createDataFrame([], "feature string, importance double, rank int, in_top boolean")
         freq = spark.createDataFrame([], "feature string, freq double, stable boolean")
