@@ -50,9 +50,8 @@ def near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     ship_package(spark)
     gone = cut_lineage(near_duplicates(docs).where("NOT kept").select("doc_id"), "near-duplicates")
     repeated = cut_lineage(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    kept = docs.join(gone, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id").dropDuplicates(["doc_id"]))
-    return once.select(*docs.columns)
+    once = docs.join(repeated, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id").dropDuplicates(["doc_id"]))
+    return once.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
