@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcraft.functions.columns import finite, yyyymmdd_to_date
+from panelcraft.functions.columns import fill_month, finite, yyyymmdd_to_date
 from panelcraft.operators import quality as Q
 from panelcraft.operators.features import resolve_feature_list as _resolve
 from panelcraft.operators.order_statistics import column_quantiles
@@ -45,9 +45,15 @@ def preview_panel(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     ).orderBy("date", "id")
 
 
+def _with_stored_month(spark: SparkSession, root: str) -> DataFrame:
+    """The panel with filled months beside the stored ones, so that rows are compared as they were delivered."""
+    panel = read_table(spark, root, "ret_sample")
+    return fill_month(panel.withColumns({"_stored_year": F.col("year"), "_stored_month": F.col("month")}))
+
+
 def panel_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-month counts of null keys, missing and bad returns, non-finite cells and repeats."""
-    panel = read_panel(spark, root)
+    panel = _with_stored_month(spark, root)
     return Q.panel_quality_report(panel, DEFAULT_SPEC.characteristics(panel))
 
 
@@ -63,7 +69,7 @@ def quarantine_bad_rows(spark: SparkSession, root: str, out_dir: str | None = No
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Security-months stored more than once, with how many rows differ."""
-    return Q.duplicate_key_report(read_panel(spark, root))
+    return Q.duplicate_key_report(_with_stored_month(spark, root))
 
 
 def security_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +141,8 @@ WITH p AS (SELECT * EXCLUDE (year, month), {MONTH_SQL} FROM ret_sample),
 pc AS (SELECT year, month, {_CHARS} FROM p),
 nf AS (SELECT year, month, count(*) AS c FROM (UNPIVOT pc ON COLUMNS(* EXCLUDE (year, month)) INTO NAME f VALUE v)
        WHERE NOT isfinite(v) GROUP BY ALL),
-d AS (SELECT year, month, count(*) AS d_rows FROM (SELECT DISTINCT * FROM p) GROUP BY ALL),
+s AS (SELECT DISTINCT * FROM ret_sample),
+d AS (SELECT year, month, count(*) AS d_rows FROM (SELECT {MONTH_SQL} FROM s) GROUP BY ALL),
 k AS (SELECT year, month, count(DISTINCT id) AS d_keys FROM p GROUP BY ALL),
 b AS (
   SELECT year, month, count(*) AS n_rows,
@@ -161,8 +168,8 @@ UNION ALL SELECT id, ret_eom, 'repeat' FROM (SELECT id, ret_eom, unnest(range(c
 """
 
 DUPLICATE_KEY_REPORT_SQL = f"""
-WITH p AS (SELECT * EXCLUDE (year, month), {MONTH_SQL} FROM ret_sample),
-g AS (SELECT *, count(*) AS c FROM p GROUP BY ALL)
+WITH r AS (SELECT *, count(*) AS c FROM ret_sample GROUP BY ALL),
+g AS (SELECT id, {MONTH_SQL}, stock_ret, c FROM r)
 SELECT id, year, month, sum(c) AS n_rows, count(*) AS n_distinct, count(DISTINCT stock_ret) AS n_distinct_ret
 FROM g GROUP BY id, year, month HAVING sum(c) > 1
 """
