@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcraft.functions.columns import fill_month
 from panelcraft.sources.store import write_month_partitions
@@ -28,7 +29,7 @@ def ingest_panel(spark: SparkSession, root: str, out_path: str, list_name: str =
     """Project the listed columns of the raw panel and store them by month.
 
     A listed column that the delivered file lacks is an error. Columns with a declared type
-    get it; a new vendor column keeps the file's type. Null year and month are filled from
+    are read as that; a new vendor column keeps the file's type. Null year and month are filled from
     ret_eom. Months are replaced, not appended, so a rerun rewrites only its months.
     """
     cols = requested_columns(read_name_list(spark, root, list_name))
@@ -39,8 +40,9 @@ def ingest_panel(spark: SparkSession, root: str, out_path: str, list_name: str =
     for c in ("year", "month"):
         if c not in cols:
             cols.append(c)
-    types = {f.name: f.dataType for f in PANEL_SCHEMA.fields}
-    out = fill_month(panel).select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in cols])
+    declared = {f.name: f for f in PANEL_SCHEMA.fields}
+    schema = T.StructType([declared.get(f.name, f) for f in panel.schema.fields])
+    out = fill_month(read_table(spark, root, "ret_sample", schema)).select(*cols)
     write_month_partitions(out, out_path)
     return spark.read.parquet(out_path).select(*cols)
 
