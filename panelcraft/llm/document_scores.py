@@ -25,7 +25,8 @@ from panelcraft.sources.tables import cut_lineage
 FREQUENT_WORDS = 400_000
 # Counts added to every piece, so that pieces the corpus lacks keep some probability.
 PIECE_PRIOR = 0.01
-FITTING_ROUNDS = 1
+# Rounds of fitting piece probabilities; held-out texts gain little after the fifth.
+FITTING_ROUNDS = 5
 BLOCK_CHARS = 1_000_000
 HELD_WORDS = 300_000
 

@@ -18,47 +18,62 @@ from panelcraft.sources.tables import cut_lineage
 
 BUDGET = 65_536
 BUCKETS = 16
-# Lengths up to this are histogram bins of their own; longer ones share bins 1/128 of an octave wide.
-EXACT_LENGTHS = 2_048
-BINS_PER_OCTAVE = 128
 SEED = 40_009
 
 
-def _bin(length: Column) -> Column:
-    far = F.ceil(F.log2(length / F.lit(EXACT_LENGTHS)) * BINS_PER_OCTAVE) + EXACT_LENGTHS
-    return F.when(length <= EXACT_LENGTHS, length).otherwise(far).cast("long")
+def best_bounds(lengths: np.ndarray, count: np.ndarray, buckets: int) -> list[int]:
+    """Bucket lengths that minimise padded tokens, given all distinct lengths in ascending order.
 
-
-def best_bounds(longest: np.ndarray, count: np.ndarray, buckets: int) -> list[int]:
-    """Bucket lengths that minimise padded tokens, given bins in order of length.
-
-    cost[j] is the least padded size of the first j bins; a bucket that ends with bin j
-    pads all its documents to the longest length in that bin. Padding and padded size
-    differ by the constant number of real tokens.
+    cost[j] is the least padded size of the documents of the first j lengths; a bucket that
+    ends with length j pads all its documents to it. Padding and padded size differ by the
+    constant number of real tokens.
     """
-    n = len(longest)
+    n = len(lengths)
     if not n:
         return []
+    ends = np.concatenate([[0], lengths]).astype(float)
     before = np.concatenate([[0], np.cumsum(count)]).astype(float)
-    cost = np.concatenate([[0.0], np.full(n, np.inf)])
-    cuts = []
-    for _ in range(min(buckets, n)):
-        new, cut = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=np.int64)
-        new[0] = 0.0
-        for j in range(1, n + 1):
-            options = cost[:j] + longest[j - 1] * (before[j] - before[:j])
-            cut[j] = i = int(np.argmin(options))
-            new[j] = options[i]
-        cost = new
+    cost, cuts = ends * before, []
+    for _ in range(min(buckets, n) - 1):
+        cost, cut = _add_bucket(cost, ends, before)
         cuts.append(cut)
     bounds, j = [], n
     for cut in reversed(cuts):
         if j > 0:
-            bounds.append(int(longest[j - 1]))
+            bounds.append(int(lengths[j - 1]))
             j = int(cut[j])
+    if j > 0:
+        bounds.append(int(lengths[j - 1]))
     return sorted(set(bounds))
 
 
+def _add_bucket(cost: np.ndarray, ends: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least cost with one bucket more, and where that last bucket begins, for every number of lengths.
+
+    The best beginning never moves back as lengths are added. So the ends are worked through
+    from coarse to fine steps, each between the beginnings found for its neighbours: about
+    two looks per length and step size instead of one per pair of lengths.
+    """
+    n = len(cost) - 1
+    new, cut = np.zeros(n + 1), np.zeros(n + 1, dtype=np.int32)
+    step = 1 << (n.bit_length() - 1)
+    while step:
+        at = np.arange(step, n + 1, 2 * step)
+        after = at + step
+        low = cut[at - step]
+        high = np.minimum(np.where(after <= n, cut[np.minimum(after, n)], n), at - 1)
+        sizes = high - low + 1
+        first = np.cumsum(sizes) - sizes
+        begin = np.arange(sizes.sum()) - np.repeat(first - low, sizes)
+        end = np.repeat(at, sizes)
+        options = cost[begin] + ends[end] * (before[end] - before[begin])
+        new[at] = np.minimum.reduceat(options, first)
+        best = np.flatnonzero(options == np.repeat(new[at], sizes))
+        cut[at] = begin[best[np.searchsorted(best, first)]]
+        step //= 2
+    return new, cut
+
+
 def pack(docs: DataFrame, row_id: str = "doc_id", text: str = "text", length: Column | None = None,
          budget: int = BUDGET, buckets: int = BUCKETS, seed: int = SEED,
          order: tuple[Column, Column] | None = None) -> DataFrame:
@@ -79,9 +94,9 @@ def pack(docs: DataFrame, row_id: str = "doc_id", text: str = "text", length: Co
         *columns, *([] if order is None else [order[0].alias("_range"), order[1].alias("_at")]),
         F.coalesce((word_count(F.col(text)) if length is None else length).cast("long"), F.lit(0)).alias("length"))
     narrow = cut_lineage(sized.drop(*[c for c in columns if c != row_id]), "pack-lengths")
-    bins = narrow.groupBy(_bin(F.col("length")).alias("bin")).agg(
-        F.max("length").alias("longest"), F.count("*").alias("n")).orderBy("bin").toPandas()
-    bounds = best_bounds(bins["longest"].to_numpy(), bins["n"].to_numpy(), buckets) or [0]
+    # k distinct lengths take k * k / 2 words at least, so even 100 TB of text has only a few million.
+    histogram = narrow.groupBy("length").agg(F.count("*").alias("n")).toPandas().sort_values("length")
+    bounds = best_bounds(histogram["length"].to_numpy(), histogram["n"].to_numpy(), buckets) or [0]
     array = F.array(*[F.lit(b).cast("long") for b in bounds])
     bucket = let(F.col("length"), lambda n: F.get(F.filter(array, lambda b: b >= n), F.lit(0)))
     keyed = narrow.withColumn("bucket_length", bucket).withColumn("_one", F.lit(1))

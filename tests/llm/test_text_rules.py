@@ -95,11 +95,18 @@ URLS = ["http://www.EXAMPLE.org/en/123?q", "https://example.org/es/", "http://ex
         "http://org?x=/en/1", "http://sub.example.org/en/1", "http://evil-example.org/es/1\n2"]
 
 
-def test_url_rules_equal_a_linear_scan(spark):
+@pytest.mark.parametrize("trie_rules", [None, 100, 0])
+def test_url_rules_equal_a_linear_scan(spark, trie_rules):
     rules = [url_filter.Rule(*r) for r in [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
                                            ("allow", "com", "/fr/"), ("block", "com", "/de/"), ("allow", "com", "/de/x")]]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(URLS)], "page_id long, url string, host string")
-    for r in url_filter.judge_urls(pages, rules).collect():
+    if trie_rules is None:
+        found = url_filter.judge_urls(pages, rules).collect()
+    else:  # a rule table: by the trie, then by joins
+        table = spark.createDataFrame(rules, "verdict string, host string, path string")
+        found = url_filter.judge_urls(pages, table, trie_rules=trie_rules).collect()
+    assert len(found) == len(URLS)
+    for r in found:
         rest = (URLS[r.page_id] or "").partition("://")[2]
         host = re.match(r"[^/?#]*", rest)[0]
         path = re.match(r"[^?#]*", rest[len(host):])[0]
@@ -125,6 +132,17 @@ def test_bucket_bounds_are_optimal():
         assert padded(longest, count, packing.best_bounds(longest, count, 4)) == best
 
 
+def test_bucket_bounds_are_optimal_for_long_documents():
+    """Lengths far above the usual ones count exactly, against the plain recursion."""
+    rng = np.random.default_rng(4)
+    longest = np.sort(rng.choice(50_000, 60, replace=False)) + 1
+    count = rng.integers(1, 50, 60)
+    least = [0] + [int(longest[j]) * int(count[:j + 1].sum()) for j in range(60)]
+    for _ in range(5):
+        least = [0] + [min(least[i] + int(longest[j]) * int(count[i:j + 1].sum()) for i in range(j + 1)) for j in range(60)]
+    assert padded(longest, count, packing.best_bounds(longest, count, 6)) == least[60]
+
+
 def test_batches_hold_every_document_once_within_the_budget(docs, rows):
     packed = packing.pack(docs, budget=2_000, buckets=4).collect()
     assert sorted(r.doc_id for r in packed) == sorted(r[0] for r in rows)
