@@ -11,7 +11,7 @@ import importlib
 import inspect
 
 JOB_MODULES = ("portfolio", "panel", "transforms", "feed", "screens", "splits", "approx", "store", "streams",
-               "linear", "boosting")
+               "linear", "boosting", "signals", "strategies")
 
 
 def available_jobs() -> dict:

@@ -44,6 +44,11 @@ def late_delivery_report(spark: SparkSession, root: str, allowed_days: float = 3
     return FD.late_first_prints(read_feed(spark, root), allowed_days)
 
 
+def reconcile_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Values of the latest prints that the stored panel misses or holds differently, each with a status."""
+    return FD.reconcile(read_table(spark, root, "ret_sample"), read_feed(spark, root))
+
+
 def delivered_signal_backtest(spark: SparkSession, root: str, score: str = "be_me") -> DataFrame:
     """Monthly value spread from the scores delivered before each month began, beside that from the panel's own."""
     panel = read_panel(spark, root).withColumn("_m", month_index())
@@ -102,6 +107,23 @@ SELECT l.id, l.eom, {', '.join(f"l.{c}" for c in _VALUES.split(', '))}, 'feed'
 FROM l WHERE NOT EXISTS (SELECT 1 FROM ret_sample p WHERE p.id = l.id AND p.ret_eom = l.eom)
 """
 
+_FINITE_VALUES = ", ".join(f"CASE WHEN isfinite({c}) THEN {c} END AS {c}" for c in _VALUES.split(", "))
+
+RECONCILE_DELIVERIES_SQL = f"""
+WITH l AS (SELECT id, eom, feed_seq, {_FINITE_VALUES} FROM {_PRINTS}
+           QUALIFY row_number() OVER (PARTITION BY id, eom ORDER BY delivered_at DESC, feed_seq DESC) = 1),
+d AS (SELECT * FROM l UNPIVOT INCLUDE NULLS (delivered FOR field IN ({_VALUES}))),
+p AS (SELECT id, ret_eom AS eom, {_FINITE_VALUES} FROM ret_sample),
+s AS (
+  SELECT id, eom, field, count(DISTINCT v) + CAST(count(*) > count(v) AS INTEGER) AS n, max(v) AS v
+  FROM p UNPIVOT INCLUDE NULLS (v FOR field IN ({_VALUES})) GROUP BY ALL
+)
+SELECT d.id, d.eom, d.field, feed_seq, delivered, CASE WHEN n = 1 THEN v END AS stored,
+       CASE WHEN n IS NULL THEN 'no_row' WHEN n > 1 THEN 'conflict' WHEN v IS NULL AND delivered IS NOT NULL THEN 'missing'
+            WHEN v IS NOT NULL AND delivered IS NULL THEN 'extra' WHEN abs(v - delivered) > 0.000001 THEN 'differs' END AS status
+FROM d LEFT JOIN s ON s.id = d.id AND s.eom = d.eom AND s.field = d.field WHERE status IS NOT NULL
+"""
+
 RESTATEMENT_REPORT_SQL = f"""
 SELECT id, eom, CAST(count(*) AS INTEGER) AS n_versions,
        arg_min(stock_ret, (delivered_at, feed_seq)) AS first_ret, arg_max(stock_ret, (delivered_at, feed_seq)) AS last_ret,

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.functions.columns import finite, month_index
 from panelcraft.operators import linear as L
+from panelcraft.operators.deciles import assign_buckets
+from panelcraft.operators.transforms import rank_scale_wide
 from panelcraft.plans import walk_forward as WF
-from panelcraft.sources.tables import read_name_list, read_panel
+from panelcraft.sources.tables import cut_lineage, read_name_list, read_panel
 
 TEST_YEARS = tuple(range(2015, 2026))
 FIRST_YEAR = 2005
@@ -63,6 +66,28 @@ def walk_forward_linear(spark: SparkSession, root: str, test_years: tuple[int, .
     return preds.select("year", "month", "ret_eom", "id", "stock_ret", *WF.LINEAR_MODELS)
 
 
+def next_month_portfolio(spark: SparkSession, root: str, validation_months: int = 24) -> DataFrame:
+    """Predicted return and decile of every security in the latest month, from a ridge model of the months before.
+
+    The last ``validation_months`` before it choose the penalty; all earlier ones are fitted. Returns
+    of the latest month itself play no part.
+    """
+    panel = read_panel(spark, root)
+    feats = _features(spark, root, panel)
+    latest = panel.agg(F.max(month_index())).first()[0]
+    if latest is None:
+        return panel.select("id", "year", "month", F.lit(None).cast("double").alias("prediction"), F.lit(None).cast("int").alias("bucket"))
+    rows = panel.withColumn("stock_ret", finite("stock_ret")).where((month_index() == latest) | F.col("stock_ret").isNotNull())
+    scaled = cut_lineage(rank_scale_wide(rows, feats, keep=["id", "year", "month", "stock_ret"]), "scaled")
+    past = scaled.where(month_index() < latest).withColumn("year", (month_index() >= latest - validation_months).cast("int"))
+    roles = L.year_moments(past, feats).select(
+        F.lit(latest // 12).alias("test_year"), F.when(F.col("year") == 0, "train").otherwise("validate").alias("role"), "i", "j", "v")
+    fits = cut_lineage(L.choose_penalty(L.fit_windows(roles, len(feats), ("ridge",))), "ridge-fits")
+    scored = L.predict(scaled.where(month_index() == latest), fits, feats, ("ridge",))
+    each = cut_lineage(scored.groupBy("id", "year", "month").agg(F.avg("ridge").alias("prediction")), "predictions")
+    return assign_buckets(each, ["year", "month"], "prediction")
+
+
 def linear_oos_r2(spark: SparkSession, root: str, test_years: tuple[int, ...] = TEST_YEARS) -> DataFrame:
     """Pooled out-of-sample R^2 (zero benchmark) of each walk-forward linear model."""
     return L.oos_r2(walk_forward_linear(spark, root, test_years), "stock_ret", WF.LINEAR_MODELS)

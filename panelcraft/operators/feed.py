@@ -73,6 +73,28 @@ def upsert_panel(panel: DataFrame, feed: DataFrame) -> DataFrame:
     return kept.unionByName(added)
 
 
+def reconcile(panel: DataFrame, feed: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Every value of a current print that the panel does not hold: (id, eom, field, feed_seq, delivered, stored, status).
+
+    The status is no_row, conflict (rows of the security-month disagree), missing, extra or differs.
+    """
+    here = [F.struct(
+        F.max(v).alias("value"), ((F.min(v) != F.max(v)) | (F.count(v) > 0) & (F.count(v) < F.count(F.lit(1)))).alias("conflict"),
+    ).alias(f"_{c}") for c in FEED_VALUES for v in [finite(c)]]
+    stored = panel.groupBy("id", F.col("ret_eom").alias("eom")).agg(*here, F.lit(True).alias("_row"))
+    joined = latest_prints(feed).join(stored, ["id", "eom"], "left")
+    fields = joined.select("id", "eom", "feed_seq", "_row", F.inline(F.array(*[F.struct(
+        F.lit(c).alias("field"), finite(c).alias("delivered"), F.col(f"_{c}.value").alias("stored"),
+        F.coalesce(F.col(f"_{c}.conflict"), F.lit(False)).alias("_conflict")) for c in FEED_VALUES])))
+    delivered, held = F.col("delivered"), F.col("stored")
+    status = (
+        F.when(F.col("_row").isNull(), "no_row").when(F.col("_conflict"), "conflict")
+        .when(held.isNull() & delivered.isNotNull(), "missing").when(held.isNotNull() & delivered.isNull(), "extra")
+        .when(F.abs(held - delivered) > tolerance, "differs"))
+    return fields.withColumn("status", status).where("status IS NOT NULL").select(
+        "id", "eom", "field", "feed_seq", "delivered", F.when(~F.col("_conflict"), held).alias("stored"), "status")
+
+
 def merge_prints(panel: DataFrame, latest: DataFrame) -> DataFrame:
     """Panel rows with all their columns, their five values replaced by the latest print's where one
     exists, nulls included. Security-months only the feed knows are added with its identifiers.
