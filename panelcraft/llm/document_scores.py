@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -144,30 +145,23 @@ def score_documents(docs: DataFrame, vocabulary_path: str, training: Column, row
 
 def _look_up(docs: DataFrame, row_id: str, text: str, frequent: pd.DataFrame) -> DataFrame:
     """Sums over each document's frequent words, and its other words with their counts."""
-    from xxhash import xxh3_64_intdigest
-
-    keys = np.array([xxh3_64_intdigest(w) for w in frequent["word"]], dtype=np.uint64)
-    order = np.argsort(keys)
     table = docs.sparkSession.sparkContext.broadcast(
-        (keys[order], frequent[["known", "base", "lattice"]].to_numpy(float)[order]))
+        (frequent["word"].map(bytes).tolist(), np.vstack([frequent[["known", "base", "lattice"]].to_numpy(float), np.zeros((1, 3))])))
     id_type = docs.schema[row_id].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, values = table.value
-        keys = np.append(keys, np.uint64(2**64 - 1))
-        values = np.vstack([values, np.zeros((1, 3))])
+        known, values = table.value
+        places = {word: i for i, word in enumerate(known)}
         for batch in batches:
             for start, end, texts in blocks(batch[text], BLOCK_CHARS):
                 split = [lowered_words(t) for t in texts]
                 sizes = np.array([len(w) for w in split])
                 flat = [w for own in split for w in own]
-                wanted = np.fromiter(map(xxh3_64_intdigest, flat), dtype=np.uint64, count=len(flat))
-                at = np.searchsorted(keys, wanted)
-                found = (keys[at] == wanted) & (at < len(keys) - 1)
+                at = np.fromiter(map(places.get, flat, repeat(len(known))), dtype=np.int64, count=len(flat))
                 owner = np.repeat(np.arange(len(split)), sizes)
-                sums = [np.bincount(owner, weights=values[at, k] * found, minlength=len(split)) for k in range(3)]
+                sums = [np.bincount(owner, weights=values[at, k], minlength=len(split)) for k in range(3)]
                 rest: list[Counter] = [Counter() for _ in split]
-                for i in np.flatnonzero(~found):
+                for i in np.flatnonzero(at == len(known)):
                     rest[owner[i]][flat[i]] += 1
                 yield pd.DataFrame({
                     "_row": batch["_row"].iloc[start:end].to_numpy(), row_id: batch[row_id].iloc[start:end].to_numpy(),

@@ -14,8 +14,8 @@ import numpy as np
 _BASE = 0x2545F4914F6CDD1D
 # Array cells worked on at once, small enough for a processor's cache.
 CELLS = 150_000
-# Bits of a hash that index the table of possible pieces.
-SCREEN_BITS = 20
+# Leading bits of a hash that say where in a sorted table its piece would be.
+PLACE_BITS = 18
 
 
 def load_pieces(path: str) -> list[bytes]:
@@ -46,16 +46,18 @@ class Lattice:
             raw = np.frombuffer(b"".join(pieces[i] for i in own), dtype=np.uint8).reshape(-1, size)
             keys = self._prefixes(raw)[:, -1]
             order = np.argsort(keys)
-            possible = np.zeros(2**SCREEN_BITS, dtype=bool)
-            possible[keys >> np.uint64(64 - SCREEN_BITS)] = True
-            self.tables[size] = possible, keys[order], own[order]
+            keys = keys[order]
+            slots, begin, sharing = np.unique(keys >> np.uint64(64 - PLACE_BITS), return_index=True, return_counts=True)
+            places = np.full(2**PLACE_BITS, -1, dtype=np.int32)
+            places[slots] = begin
+            self.tables[size] = places, sharing.max(), keys, own[order]
 
     @staticmethod
     def _prefixes(raw: np.ndarray) -> np.ndarray:
         """Hash of the first 0, 1, ... bytes of each row; powers of the base weigh the bytes by place."""
         weights = Lattice._powers(raw.shape[1])
         out = np.zeros((raw.shape[0], raw.shape[1] + 1), dtype=np.uint64)
-        np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * weights[:-1], axis=1, out=out[:, 1:])
+        np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * weights[1:], axis=1, out=out[:, 1:])
         return out
 
     @staticmethod
@@ -68,26 +70,36 @@ class Lattice:
         most = min(size, self.longest)
         found = np.full((n, size + 1, most), len(self.logs) - 1, dtype=np.int32)
         prefixes, shift = self._prefixes(raw), _inverse_powers(size)
-        for length, (possible, keys, numbers) in self.tables.items():
+        for length, (places, most_sharing, keys, numbers) in self.tables.items():
             if length > size:
                 break
             # A substring's hash differs from the piece's own by the power of its starting place.
             wanted = (prefixes[:, length:] - prefixes[:, :-length]) * shift[: size - length + 1]
-            word, start = np.nonzero(possible[wanted >> np.uint64(64 - SCREEN_BITS)])
-            wanted = wanted[word, start]
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            at = places[wanted >> np.uint64(64 - PLACE_BITS)]
+            word, start = np.nonzero(at >= 0)
+            wanted, at = wanted[word, start], at[word, start]
+            for _ in range(most_sharing - 1):
+                at = np.minimum(at + (keys[at] < wanted), len(keys) - 1)
             true = keys[at] == wanted
             found[word[true], start[true] + length, length - 1] = numbers[at[true]]
         return found
 
-    def _forward(self, scores: np.ndarray) -> np.ndarray:
+    def _forward(self, scores: np.ndarray, last: np.ndarray | None = None) -> np.ndarray:
+        """[word, most - 1 + end]: log probability of each word's first bytes over all their segmentations.
+
+        Fills ``last``, if given, with the probability of every piece to be the last one of those bytes.
+        """
         n, ends, most = scores.shape
         alpha = np.full((n, ends + most - 1), -np.inf)  # places before the start hold -inf
         alpha[:, most - 1] = 0.0
         for end in range(1, ends):
             ways = alpha[:, end - 1: end + most - 1][:, ::-1] + scores[:, end]
             top = ways.max(axis=1)
-            alpha[:, end + most - 1] = top + np.log(np.exp(ways - top[:, None]).sum(axis=1))
+            ways = np.exp(ways - top[:, None])
+            whole = ways.sum(axis=1)
+            alpha[:, end + most - 1] = top + np.log(whole)
+            if last is not None:
+                np.divide(ways, whole[:, None], out=last[:, end])
         return alpha
 
     def word_logs(self, words: list[bytes]) -> np.ndarray:
@@ -98,22 +110,23 @@ class Lattice:
         return out
 
     def expected_counts(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
-        """Expected uses of every piece when each word occurs so many times, over all segmentations."""
+        """Expected uses of every piece when each word occurs so many times, over all segmentations.
+
+        Going back from the end, each place hands the times it is reached to the pieces that may end there.
+        """
         total = np.zeros(len(self.logs))
         for rows, raw in _by_length(words):
             found = self._pieces_at(raw)
-            scores = self.logs[found]
-            alpha = self._forward(scores)
-            most, ends = found.shape[2], found.shape[1]
-            beta = np.full_like(alpha, -np.inf)
-            beta[:, -1] = 0.0
-            whole = alpha[:, -1:]
+            n, ends, most = found.shape
+            uses = np.zeros(found.shape)
+            self._forward(self.logs[found], uses)
+            reached = np.zeros((n, ends + most - 1))
+            reached[:, -1] = counts[rows]
             for end in range(ends - 1, 0, -1):
-                after = scores[:, end] + beta[:, end + most - 1, None]
-                window = slice(end - 1, end + most - 1)
-                share = np.exp(alpha[:, window][:, ::-1] + after - whole) * counts[rows, None]
-                total += np.bincount(found[:, end].ravel(), weights=share.ravel(), minlength=len(total))
-                beta[:, window] = np.logaddexp(beta[:, window], after[:, ::-1])
+                uses[:, end] *= reached[:, end + most - 1, None]
+                reached[:, end - 1: end + most - 1] += uses[:, end, ::-1]
+            at = np.flatnonzero(uses)
+            total += np.bincount(found.ravel()[at], weights=uses.ravel()[at], minlength=len(total))
         return total[:-1]
 
 
