@@ -83,6 +83,21 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert vector_search.top_inner_products(queries.where("false"), vectors).count() == 0
 
 
+@pytest.mark.parametrize("low, high", [(1, 9), (10**8, 2 * 10**8)])
+def test_search_ranks_every_row_of_a_repeated_id(spark, monkeypatch, low, high):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 30)
+    monkeypatch.setattr(vector_search, "LEAF_ROWS", 4)
+    data = np.random.default_rng(3).integers(low, high, (100, 5))
+    rows = [(i, data[i].tolist()) for i in [*range(100), *range(0, 100, 3)]]  # the larger scores need more than a double holds
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = sorted(tuple(r) for r in vector_search.top_inner_products(vectors.where("vec_id % 10 = 0"), vectors, 7).collect())
+    expected = []
+    for q in range(0, 100, 10):
+        best = sorted((-int(data[q] @ data[i]), i) for i, _ in rows if i != q)[:7]
+        expected += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    assert found == expected
+
+
 def test_languages_of_held_out_documents(docs, rows):
     found = {r.doc_id: r for r in language_id.identify(docs, training=F.col("doc_id") % 2 == 0).collect()}
     for doc_id, text, lang, *_ in rows:
