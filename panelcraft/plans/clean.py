@@ -21,8 +21,9 @@ def clean_panel(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
     """
     rows = fill_month(panel.dropna(subset=list(null_keys)))
     feats = spec.characteristics(rows)
-    rows = rows.withColumns({c: finite(c) for c in feats + [spec.target]})
     heavy = spec.heavy_tailed(rows)
+    # Winsorizing makes the non-finite values of its own columns missing.
+    rows = rows.withColumns({c: finite(c) for c in feats if c not in heavy})
     rows = winsorize(rows, heavy)
     rows = clip_returns(rows, [c for c in heavy if is_return_like(c)], *RETURN_CLAMP)
     rows = rows.where(F.col(spec.target).isNotNull())

@@ -42,6 +42,20 @@ def test_clean_panel_rules(spark, roots, tmp_path):
     assert out.where(F.isnan("be_me")).count() == 0
 
 
+def test_cleaned_columns_stay_small_expressions(spark):
+    from panelcraft.plans.clean import clean_panel
+
+    inf, nan = float("inf"), float("nan")
+    rows = [(i, 1, "a", "b", 201501, 2015, 1, y, y, y) for i, y in enumerate([-9.0, 0.5, 9.0, None, nan, inf])]
+    panel = spark.createDataFrame(rows, "id long, gvkey long, iid string, excntry string, ret_eom int, year int, month int, "
+                                        "stock_ret double, ret_1_0 double, age double")
+    cleaned = clean_panel(panel, number="double")
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("stock_ret#") < 60
+    assert [(r.id, r.stock_ret, r.ret_1_0, r.age) for r in cleaned.orderBy("id").collect()] == [
+        (0, -1.0, -1.0, -9.0), (1, 0.5, 0.5, 0.5), (2, 3.0, 3.0, 9.0)]
+
+
 def test_metrics_and_helpers(spark):
     from panelcraft.functions.columns import fill_month
     from panelcraft.operators.features import drop_null_keys, select_numeric
