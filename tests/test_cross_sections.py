@@ -26,7 +26,8 @@ def test_correlations_equal_pandas(monkeypatch):
 
 def test_large_cross_sections_have_the_same_result(spark, roots):
     panel = read_panel(spark, roots["odd"])
-    for of in (lambda n: S.ic_decay(panel, FEATS, 3, group_rows=n), lambda n: S.signal_autocorrelation(panel, FEATS, group_rows=n)):
+    for of in (lambda n: S.ic_decay(panel, FEATS, 3, group_rows=n), lambda n: S.ic_decay(panel, FEATS, 2, by=("excntry",), group_rows=n),
+               lambda n: S.signal_autocorrelation(panel, FEATS, group_rows=n)):
         assert_same(of(30), of(10**6).toPandas())
 
 
