@@ -2,15 +2,25 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from panelcraft.operators import cross_sections as C
 from panelcraft.operators import screens as S
-from panelcraft.sources.tables import read_panel
 from tests.oracle import assert_same
 
 FEATS = ["be_me", "f_score", "age"]
 
 
+@pytest.fixture(scope="module")
+def panel(spark):
+    """Made-up securities of two countries over seven months, with ties, gaps and repeated rows."""
+    return spark.range(700).selectExpr(
+        "id % 100 AS id", "if(id % 100 < 30, 'USA', 'FRA') AS excntry", "2015 AS year", "cast(id / 100 AS int) + 1 AS month",
+        "if(id % 13 = 0, null, hash(id) % 50 / 10D) AS stock_ret", "hash(id, 1) % 20 / 7D AS be_me",
+        "if(id % 7 = 0, double('nan'), hash(id, 2) % 5 * 1D) AS f_score", "if(id % 11 = 0, null, id % 100 + hash(id, 3) % 9 * 1D) AS age",
+        "explode(sequence(0, int(id % 10 = 0))) AS copy").drop("copy")
+
+
 def test_correlations_equal_pandas(monkeypatch):
     rng = np.random.default_rng(4)
     x, y = rng.integers(0, 9, (200, 5)).astype(float), rng.normal(size=(200, 5))
@@ -24,14 +34,15 @@ def test_correlations_equal_pandas(monkeypatch):
         assert n == len(pairs) and abs(r - pairs.x.rank().corr(pairs.y.rank())) < 1e-12
 
 
-def test_large_cross_sections_have_the_same_result(spark, roots):
-    panel = read_panel(spark, roots["odd"])
+def test_large_cross_sections_have_the_same_result(panel):
     for of in (lambda n: S.ic_decay(panel, FEATS, 3, group_rows=n), lambda n: S.ic_decay(panel, FEATS, 2, by=("excntry",), group_rows=n),
-               lambda n: S.signal_autocorrelation(panel, FEATS, group_rows=n)):
-        assert_same(of(30), of(10**6).toPandas())
+               lambda n: S.signal_autocorrelation(panel, FEATS, group_rows=n),
+               lambda n: S.monthly_rank_ic(panel, FEATS, range_rows=n)):
+        whole = of(10**6).toPandas()
+        assert len(whole) >= 6
+        assert_same(of(30), whole)
 
 
-def test_rows_are_not_copied_for_each_feature(spark, roots):
-    panel = read_panel(spark, roots["sf0.001"])
-    for found in (S.ic_decay(panel, FEATS), S.signal_autocorrelation(panel, FEATS)):
+def test_rows_are_not_copied_for_each_feature(panel):
+    for found in (S.ic_decay(panel, FEATS), S.signal_autocorrelation(panel, FEATS), S.monthly_rank_ic(panel, FEATS)):
         assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
