@@ -26,10 +26,10 @@ def approx(a, b, tol=1e-6):
                for x, y in zip(a, b)) and len(a) == len(b)
 
 
-@pytest.mark.parametrize("range_rows", [2, 1_000_000])
-def test_winsorize_interpolates_quantiles(spark, range_rows):
+@pytest.mark.parametrize("steps", [2, 320])
+def test_winsorize_interpolates_quantiles(spark, steps):
     df = _month(spark, [1, 2, 3, 4, 100, None])
-    out = X.winsorize(df, ["x"], range_rows=range_rows)
+    out = X.winsorize(df, ["x"], steps=steps)
     assert approx(_col(out), [1.04, 2, 3, 4, 96.16, None])
 
 
