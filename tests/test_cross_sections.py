@@ -6,6 +6,7 @@ import pytest
 
 from panelcraft.operators import cross_sections as C
 from panelcraft.operators import screens as S
+from panelcraft.operators import transforms
 from tests.oracle import assert_same
 
 FEATS = ["be_me", "f_score", "age"]
@@ -46,3 +47,10 @@ def test_large_cross_sections_have_the_same_result(panel):
 def test_rows_are_not_copied_for_each_feature(panel):
     for found in (S.ic_decay(panel, FEATS), S.signal_autocorrelation(panel, FEATS), S.monthly_rank_ic(panel, FEATS)):
         assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["rank_scale_wide", "average_rank_wide"])
+def test_ranking_moves_each_row_once(spark, name):
+    rows = spark.range(200).selectExpr("id", "2020 AS year", "cast(id % 4 AS int) AS month", *[f"cast(id * {j + 3} % 17 AS double) AS x{j}" for j in range(20)])
+    plan = getattr(transforms, name)(rows, [f"x{j}" for j in range(20)], keep=["id", "year", "month"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and "Generate" not in plan
