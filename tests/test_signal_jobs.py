@@ -79,3 +79,13 @@ def test_a_refresh_rewrites_only_its_months(spark, roots, tmp_path):
     refresh.merge_deliveries(spark, store, batch)
     columns = ["id", "ret_eom", "stock_ret", "me", "be_me", "prc"]
     assert_same(spark.read.parquet(store).select(*columns), once[columns])
+
+
+def test_drift_of_repeated_values_equals_a_direct_count(spark):
+    rows = spark.range(6000).selectExpr(
+        "cast(2005 + id % 6 AS int) AS year", "CASE WHEN id % 3 = 0 THEN 1.0D WHEN id % 7 = 0 THEN null ELSE cast(id * id % (90 + id % 6) AS double) END AS x")
+    found = drift.yearly_drift(rows, ["x"], [2010], 2005, range_rows=50).collect()
+    data = rows.toPandas().dropna()
+    train, test = (np.sort(data.x[m]) for m in (data.year < 2008, data.year == 2010))
+    shares = [np.searchsorted(v, data.x, "right") / len(v) for v in (train, test)]
+    assert [tuple(r) for r in found] == [(2010, "x", len(train), len(test), np.abs(shares[0] - shares[1]).max())]
