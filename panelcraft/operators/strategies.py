@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcraft.functions.columns import month_from_index, month_index
+from panelcraft.functions.columns import finite, month_from_index, month_index
+from panelcraft.operators.cross_sections import GROUP_ROWS, bucket_numbers, split_by_size
 from panelcraft.operators.deciles import LONG_BUCKET, SHORT_BUCKET, assign_each
 from panelcraft.operators.screens import monthly_rank_ic
 from panelcraft.operators.transforms import MONTH, rank_scale_wide
+from panelcraft.session import ship_package
 from panelcraft.sources.tables import cut_lineage
 
 # Intervals of the numerical integral behind p-values; the error stays below one part in a million.
@@ -87,16 +91,54 @@ def false_discovery_rate(tests: DataFrame, p: str = "p_value", name: str = "q_va
     return numbered.withColumn(name, F.when(F.col(p).isNotNull(), least)).drop("_j", "_k")
 
 
-def delisting_effect(rows: DataFrame, features: list[str], loss: float = -0.3, buckets: int = 10) -> DataFrame:
+def delisting_effect(rows: DataFrame, features: list[str], loss: float = -0.3, buckets: int = 10,
+                     group_rows: int = GROUP_ROWS) -> DataFrame:
     """Mean spread of every characteristic without delisted rows, and with them charged ``loss``.
 
     ``rows`` hold the month, the features, stock_ret and ``delisted``, which is true only for rows
     without a return. Both samples are sorted by themselves; months count where both fill all buckets.
+    A month's rows are sorted where they meet; months above ``group_rows`` rows by the values where buckets begin.
     """
+    charged = rows.select(*MONTH, "delisted", F.when(F.col("delisted"), F.lit(loss)).otherwise(F.col("stock_ret")).alias("stock_ret"),
+                          *[finite(c).cast("double").alias(c) for c in features])
+    small, large = split_by_size(charged, MONTH, 1, group_rows)
+    months = _delisting_months(small, features, buckets)
+    if large is not None:
+        months = months.unionByName(_large_delisting_months(large, features, buckets))
+    return months.groupBy("feature").agg(
+        F.count(F.lit(1)).cast("int").alias("n_months"), F.sum("_long").alias("n_long"), F.sum("_short").alias("n_short"),
+        F.avg("_dropped").alias("mean_dropped"), F.avg("_charged").alias("mean_charged"))
+
+
+def _delisting_months(rows: DataFrame, features: list[str], buckets: int) -> DataFrame:
+    """(feature, _long, _short, _dropped, _charged) of every month that counts: delisted rows in both legs, and both spreads."""
+    ship_package(rows.sparkSession)
+
+    def spreads(month: pa.Table) -> pa.Table:
+        ret, gone = (month[c].to_numpy() for c in ("stock_ret", "delisted"))
+        found = []
+        for name in features:
+            x, spread = month[name].to_numpy().astype(float), []
+            for chosen in (~gone, np.full(len(gone), True)):
+                bucket = bucket_numbers(x[chosen], buckets)
+                held, y = bucket >= 0, ret[chosen]
+                n = np.bincount(bucket[held], minlength=buckets)
+                if n.all():
+                    mean = np.bincount(bucket[held], y[held], buckets) / n
+                    spread.append(mean[LONG_BUCKET] - mean[SHORT_BUCKET])
+            if len(spread) == 2:
+                found.append((name, *[int((gone & (bucket == leg)).sum()) for leg in (LONG_BUCKET, SHORT_BUCKET)], *spread))
+        columns = zip(*found) if found else [[]] * 5
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
+                        names=["feature", "_long", "_short", "_dropped", "_charged"])
+
+    return rows.groupBy(*MONTH).applyInArrow(spreads, "feature string, _long long, _short long, _dropped double, _charged double")
+
+
+def _large_delisting_months(rows: DataFrame, features: list[str], buckets: int) -> DataFrame:
     samples = F.when(F.col("delisted"), F.array(F.lit("charged"))).otherwise(F.array(F.lit("dropped"), F.lit("charged")))
-    both = rows.withColumn("stock_ret", F.when(F.col("delisted"), F.lit(loss)).otherwise(F.col("stock_ret"))).withColumn(
-        "sample", F.explode(samples))
-    placed = assign_each(both, ["sample", *MONTH], features, ["stock_ret", "delisted"], buckets).where("bucket IS NOT NULL")
+    placed = assign_each(rows.withColumn("sample", F.explode(samples)), ["sample", *MONTH], features,
+                         ["stock_ret", "delisted"], buckets).where("bucket IS NOT NULL")
     ret, gone = F.col("stock_ret"), F.col("delisted")
     sorted_months = placed.groupBy("feature", "sample", *MONTH).agg(
         F.count_distinct("bucket").alias("_filled"),
@@ -104,12 +146,10 @@ def delisting_effect(rows: DataFrame, features: list[str], loss: float = -0.3, b
         F.count_if(gone & _in(LONG_BUCKET)).alias("_long"), F.count_if(gone & _in(SHORT_BUCKET)).alias("_short"),
     ).where(F.col("_filled") == buckets)
     of = lambda sample, c: F.max(F.when(F.col("sample") == sample, F.col(c)))
-    months = sorted_months.groupBy("feature", *MONTH).agg(
+    return sorted_months.groupBy("feature", *MONTH).agg(
         F.count(F.lit(1)).alias("_samples"), of("charged", "_long").alias("_long"), of("charged", "_short").alias("_short"),
-        of("dropped", "spread").alias("_dropped"), of("charged", "spread").alias("_charged")).where("_samples = 2")
-    return months.groupBy("feature").agg(
-        F.count(F.lit(1)).cast("int").alias("n_months"), F.sum("_long").alias("n_long"), F.sum("_short").alias("n_short"),
-        F.avg("_dropped").alias("mean_dropped"), F.avg("_charged").alias("mean_charged"))
+        of("dropped", "spread").alias("_dropped"), of("charged", "spread").alias("_charged")).where("_samples = 2").select(
+        "feature", "_long", "_short", "_dropped", "_charged")
 
 
 def composite_scores(rows: DataFrame, features: list[str], keep: list[str]) -> DataFrame:

@@ -27,6 +27,16 @@ def test_job_matches_sql(spark, roots, data, job, sql, key):
     assert_same(job(spark, roots[data]), expected, key=key)
 
 
+def test_delisting_effect_is_the_same_for_large_months(spark, roots):
+    panel, features = read_panel(spark, roots["sf0.01"]), ["be_me", "f_score", "age"]
+    # Made up for the test: every ninth security loses its return and counts as delisted.
+    rows = panel.withColumn("delisted", F.col("id") % 9 == 0).where("delisted OR abs(stock_ret) < 10").withColumn(
+        "stock_ret", F.expr("CASE WHEN NOT delisted THEN stock_ret END"))
+    whole, split = (S.delisting_effect(rows, features, group_rows=n) for n in (150_000, 10))
+    assert whole.agg(F.sum("n_long") + F.sum("n_short")).first()[0] > 0
+    assert_same(split, whole.toPandas(), key=["feature"])
+
+
 def test_p_values_equal_tables(spark):
     # Critical values of Student's t distribution, and the closed form for 2 degrees of freedom.
     known = [(2.2281388520, 10, 0.05), (3.1692726726, 10, 0.01), (1.9799304051, 120, 0.05), (0.0, 30, 1.0),
