@@ -29,22 +29,99 @@ def _in(bucket: int) -> Column:
     return F.col("bucket") == bucket
 
 
-def trading_costs(rows: DataFrame, features: list[str], buckets: int = 10) -> DataFrame:
+def trading_costs(rows: DataFrame, features: list[str], buckets: int = 10, group_rows: int = GROUP_ROWS) -> DataFrame:
     """(feature, n_months, mean_spread, mean_traded, breakeven_cost) of every characteristic's strategy.
 
     ``rows`` hold id, _m (month index), finite stock_ret and the features. Weights drift with
     returns until the next month's sort; what is traded is the distance from the drifted to the
-    new weights, in months that follow directly on one with a full sort.
+    new weights, in months that follow directly on one with a full sort. Where a month has more
+    than ``group_rows`` rows, all are sorted by the values where buckets begin.
     """
+    needed = rows.select("id", "_m", "stock_ret", *[finite(c).cast("double").alias(c) for c in features])
+    small, large = split_by_size(needed, ["_m"], 1, group_rows)
+    months, traded = _trades(small, features, buckets) if large is None else _large_trades(needed, features, buckets)
+    found = months.join(traded, ["feature", "_m"]).groupBy("feature").agg(
+        F.count(F.lit(1)).cast("int").alias("n_months"), F.avg("spread").alias("mean_spread"),
+        F.avg(F.when(F.col("_follows"), F.col("_traded"))).alias("mean_traded"))
+    return found.where("mean_traded IS NOT NULL").withColumn(
+        "breakeven_cost", F.when(F.col("mean_traded") != 0, F.col("mean_spread") / F.col("mean_traded")))
+
+
+def _following(months: DataFrame) -> DataFrame:
+    """The stored months, with ``_follows`` where the calendar month before is there too."""
+    before = F.lag("_m").over(Window.partitionBy("feature").orderBy("_m"))
+    return cut_lineage(months.withColumn("_follows", F.coalesce(before == F.col("_m") - 1, F.lit(False))), "sorted-months")
+
+
+def _trades(rows: DataFrame, features: list[str], buckets: int) -> tuple[DataFrame, DataFrame]:
+    """(feature, _m, _long, _short, spread, _follows) of fully sorted months, and (feature, _m, _traded).
+
+    The rows of a month meet for the sort; then a security's months meet, each row with one byte per characteristic.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    p = len(features)
+
+    def place(month: pa.Table) -> pa.Table:
+        found = np.stack([bucket_numbers(month[c].to_numpy().astype(float), buckets) for c in features], axis=1).astype(np.int8)
+        return month.select(["id", "_m", "stock_ret"]).append_column("_b", pa.array([r.tobytes() for r in found], pa.binary()))
+
+    def legs(part: pa.Table) -> np.ndarray:
+        return np.frombuffer(b"".join(part["_b"].to_pylist()), dtype=np.int8).reshape(-1, p)
+
+    def summary(month: pa.Table) -> pa.Table:
+        bucket, ret, found = legs(month), month["stock_ret"].to_numpy(), []
+        for j, name in enumerate(features):
+            held = bucket[:, j] >= 0
+            n = np.bincount(bucket[held, j], minlength=buckets)
+            if n.all():
+                mean = np.bincount(bucket[held, j], ret[held], buckets) / n
+                found.append((name, month["_m"][0].as_py(), int(n[LONG_BUCKET]), int(n[SHORT_BUCKET]), mean[LONG_BUCKET] - mean[SHORT_BUCKET]))
+        columns = zip(*found) if found else [[]] * 5
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.float64()))],
+                        names=["feature", "_m", "_long", "_short", "spread"])
+
+    id_type = dict(rows.dtypes)["id"]
+    placed = cut_lineage(rows.where("_m IS NOT NULL").groupBy("_m").applyInArrow(
+        place, f"id {id_type}, _m int, stock_ret double, _b binary"), "placed")
+    months = _following(placed.groupBy("_m").applyInArrow(summary, "feature string, _m int, _long long, _short long, spread double"))
+
+    # One row per characteristic and calendar month.
+    sizes, number = months.select("feature", "_m", "_long", "_short").collect(), {c: j for j, c in enumerate(features)}
+    first = min((r["_m"] for r in sizes), default=0)
+    weight = np.zeros((max((r["_m"] for r in sizes), default=0) - first + 1, p, buckets + 1))
+    for r in sizes:
+        weight[r["_m"] - first, number[r.feature], [LONG_BUCKET, SHORT_BUCKET]] = 1 / r["_long"], -1 / r["_short"]
+
+    def trade(part: pa.Table) -> pa.Table:
+        """Traded weight of some securities; missing values point to the last bucket, which has no weight."""
+        m, ret, bucket = part["_m"].to_numpy() - first, part["stock_ret"].to_numpy(), legs(part)
+        security = part["id"].combine_chunks().dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+        now = security * (len(weight) + 1) + m
+        keys, at = np.unique(np.concatenate([now, now + 1]), return_inverse=True)
+        month, found = keys % (len(weight) + 1), []
+        for j in range(p):
+            w = weight[m, j, bucket[:, j]]
+            change = np.bincount(at, np.concatenate([w, -w * (1 + ret)]), len(keys))
+            found.append(np.bincount(month, np.abs(change), len(weight) + 1))
+        return pa.table({"feature": np.repeat(features, len(weight) + 1), "_m": np.tile(np.arange(len(weight) + 1) + first, p).astype(np.int32),
+                         "_traded": np.concatenate(found)})
+
+    parts = max(placed.count() // GROUP_ROWS, spark.sparkContext.defaultParallelism)
+    held = placed.where(F.col("_m").between(first, first + len(weight) - 1)).withColumn("_part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    traded = held.groupBy("_part").applyInArrow(trade, "feature string, _m int, _traded double")
+    return months, traded.groupBy("feature", "_m").agg(F.sum("_traded").alias("_traded"))
+
+
+def _large_trades(rows: DataFrame, features: list[str], buckets: int) -> tuple[DataFrame, DataFrame]:
+    """The same two tables as ``_trades``, with one row per held security and characteristic."""
     placed = assign_each(rows, ["_m"], features, ["id", "stock_ret"], buckets).where("bucket IS NOT NULL")
     ret = F.col("stock_ret")
-    months = placed.groupBy("feature", "_m").agg(
+    months = _following(placed.groupBy("feature", "_m").agg(
         F.count_distinct("bucket").alias("_filled"), F.count_if(_in(LONG_BUCKET)).alias("_long"),
         F.count_if(_in(SHORT_BUCKET)).alias("_short"),
         (F.avg(F.when(_in(LONG_BUCKET), ret)) - F.avg(F.when(_in(SHORT_BUCKET), ret))).alias("spread"),
-    ).where(F.col("_filled") == buckets)
-    before = F.lag("_m").over(Window.partitionBy("feature").orderBy("_m"))
-    months = cut_lineage(months.withColumn("_follows", F.coalesce(before == F.col("_m") - 1, F.lit(False))), "sorted-months")
+    ).where(F.col("_filled") == buckets))
 
     # One row per feature and calendar month.
     held = placed.where(_in(LONG_BUCKET) | _in(SHORT_BUCKET)).join(
@@ -53,13 +130,8 @@ def trading_costs(rows: DataFrame, features: list[str], buckets: int = 10) -> Da
     changes = held.withColumn("_w", weight).select("feature", "id", F.inline(F.array(
         F.struct(F.col("_m"), F.col("_w").alias("_change")),
         F.struct((F.col("_m") + 1).alias("_m"), (-F.col("_w") * (1 + ret)).alias("_change")))))
-    traded = changes.groupBy("feature", "_m", "id").agg(F.abs(F.sum("_change")).alias("_traded")).groupBy(
+    return months, changes.groupBy("feature", "_m", "id").agg(F.abs(F.sum("_change")).alias("_traded")).groupBy(
         "feature", "_m").agg(F.sum("_traded").alias("_traded"))
-    found = months.join(traded, ["feature", "_m"]).groupBy("feature").agg(
-        F.count(F.lit(1)).cast("int").alias("n_months"), F.avg("spread").alias("mean_spread"),
-        F.avg(F.when(F.col("_follows"), F.col("_traded"))).alias("mean_traded"))
-    return found.where("mean_traded IS NOT NULL").withColumn(
-        "breakeven_cost", F.when(F.col("mean_traded") != 0, F.col("mean_spread") / F.col("mean_traded")))
 
 
 def two_sided_p(t: Column, freedom: Column) -> Column:

@@ -37,6 +37,14 @@ def test_delisting_effect_is_the_same_for_large_months(spark, roots):
     assert_same(split, whole.toPandas(), key=["feature"])
 
 
+def test_trading_costs_are_the_same_for_large_months(spark, roots):
+    rows = read_panel(spark, roots["sf0.01"]).where("abs(stock_ret) < 10").withColumn("_m", F.expr("year * 12 + month - 1"))
+    # Made up for the test: some securities share an id, and some have none.
+    rows = rows.withColumn("id", F.expr("CASE WHEN id % 5 > 0 THEN id % 40 END"))
+    whole, split = (S.trading_costs(rows, ["be_me", "f_score", "age"], group_rows=n) for n in (150_000, 10))
+    assert_same(split, whole.toPandas(), key=["feature"])
+
+
 def test_p_values_equal_tables(spark):
     # Critical values of Student's t distribution, and the closed form for 2 degrees of freedom.
     known = [(2.2281388520, 10, 0.05), (3.1692726726, 10, 0.01), (1.9799304051, 120, 0.05), (0.0, 30, 1.0),
